@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import results_views
+from touchline.plans import results_reports, results_views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,4 +25,22 @@ JOBS: dict[str, Job] = {
     "old_vs_recent": results_views.run_old_vs_recent,
     "dedup_master": results_views.run_dedup_master,
     "results_quality": results_views.run_results_quality,
+    "standings": results_reports.run_standings,
+    "head_to_head": results_reports.run_head_to_head,
+    "team_records": results_reports.run_team_records,
+    "rolling_points": results_reports.run_rolling_points,
+    "host_advantage": results_reports.run_host_advantage,
+    "goals_by_year": results_reports.run_goals_by_year,
+    "scoreline_distribution": results_reports.run_scoreline_distribution,
+    "approx_frequent_scorelines": results_reports.run_approx_frequent_scorelines,
+    "biggest_wins": results_reports.run_biggest_wins,
+    "top_scoring_teams": results_reports.run_top_scoring_teams,
+    "clean_sheets": results_reports.run_clean_sheets,
+    "goal_difference_ranking": results_reports.run_goal_difference_ranking,
+    "goals_rollup": results_reports.run_goals_rollup,
+    "first_meetings": results_reports.run_first_meetings,
+    "unbeaten_runs": results_reports.run_unbeaten_runs,
+    "name_variants": results_reports.run_name_variants,
+    "approx_distinct_opponents": results_reports.run_approx_distinct_opponents,
+    "approx_distinct_teams_per_year": results_reports.run_approx_distinct_teams_per_year,
 }
