@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import results_reports, results_views
+from touchline.plans import poll_views, results_reports, results_views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,4 +43,20 @@ JOBS: dict[str, Job] = {
     "name_variants": results_reports.run_name_variants,
     "approx_distinct_opponents": results_reports.run_approx_distinct_opponents,
     "approx_distinct_teams_per_year": results_reports.run_approx_distinct_teams_per_year,
+    "load_snapshots": poll_views.run_load_snapshots,
+    "snapshot_status": poll_views.run_snapshot_status,
+    "match_series": poll_views.run_match_series,
+    "collect_series": poll_views.run_collect_series,
+    "prepare_deltas": poll_views.run_prepare_deltas,
+    "prepare_deltas_restart": poll_views.run_prepare_deltas_restart,
+    "wide_stats": poll_views.run_wide_stats,
+    "final_match_stats": poll_views.run_final_match_stats,
+    "team_match_stats": poll_views.run_team_match_stats,
+    "approx_stat_quantiles": poll_views.run_approx_stat_quantiles,
+    "counter_corrections": poll_views.run_counter_corrections,
+    "possession_check": poll_views.run_possession_check,
+    "rolling_shots": poll_views.run_rolling_shots,
+    "snapshot_gaps": poll_views.run_snapshot_gaps,
+    "repoll_changes": poll_views.run_repoll_changes,
+    "publish_stats": poll_views.run_publish_stats,
 }
