@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import poll_views, results_reports, results_views
+from touchline.plans import catalog_views, poll_views, results_reports, results_views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,4 +59,10 @@ JOBS: dict[str, Job] = {
     "snapshot_gaps": poll_views.run_snapshot_gaps,
     "repoll_changes": poll_views.run_repoll_changes,
     "publish_stats": poll_views.run_publish_stats,
+    "fixture_catalog": catalog_views.run_fixture_catalog,
+    "catalog_upsert": catalog_views.run_catalog_upsert,
+    "upcoming_fixtures": catalog_views.run_upcoming_fixtures,
+    "catalog_round_summary": catalog_views.run_catalog_round_summary,
+    "league_standings": catalog_views.run_league_standings,
+    "catalog_with_final_stats": catalog_views.run_catalog_with_final_stats,
 }

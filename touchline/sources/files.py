@@ -7,6 +7,7 @@ store URIs and may hold globs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,3 +118,24 @@ def poll_keys(polls: DataFrame) -> DataFrame:
     return polls.withColumn("fixture_id", keys.fixture_from_path(F.col("path"))).withColumn(
         "minute", keys.minute_from_path(F.col("path"))
     )
+
+
+def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
+    """Highest ``version=<n>`` folder of a copy-on-write table and its rows.
+
+    Returns ``(0, None)`` when the table does not exist yet.
+    """
+    try:
+        versions = spark.read.parquet(table)
+    except AnalysisException:
+        return 0, None
+    numbers = [r[0] for r in versions.select("version").distinct().collect()]
+    top = max(numbers)
+    return top, versions.filter(F.col("version") == top).drop("version")
+
+
+def write_version(df: DataFrame, table: str, version: int) -> DataFrame:
+    """Write ``df`` as version ``version`` of a copy-on-write table and read it back."""
+    path = f"{table}/version={version}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
