@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import catalog_views, poll_views, results_reports, results_views
+from touchline.plans import catalog_views, poll_views, result_messages, results_reports, results_views
+from touchline.streaming import live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,4 +66,20 @@ JOBS: dict[str, Job] = {
     "catalog_round_summary": catalog_views.run_catalog_round_summary,
     "league_standings": catalog_views.run_league_standings,
     "catalog_with_final_stats": catalog_views.run_catalog_with_final_stats,
+    "live_match_totals": live.run_live_match_totals,
+    "live_match_totals_exclusive": live.run_live_match_totals_exclusive,
+    "sequence_events": live.run_sequence_events,
+    "late_message_audit": live.run_late_message_audit,
+    "card_alerts": live.run_card_alerts,
+    "hopping_totals": live.run_hopping_totals,
+    "minute_bins": live.run_minute_bins,
+    "tumbling_totals": live.run_tumbling_totals,
+    "live_match_state": live.run_live_match_state,
+    "dedup_stat_messages": live.run_dedup_stat_messages,
+    "message_sessions": live.run_message_sessions,
+    "stat_message_quarantine": live.run_stat_message_quarantine,
+    "decode_results": result_messages.run_decode_results,
+    "result_quarantine": result_messages.run_result_quarantine,
+    "dedup_result_messages": result_messages.run_dedup_result_messages,
+    "publish_results": result_messages.run_publish_results,
 }
