@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import catalog_views, poll_views, result_messages, results_reports, results_views
-from touchline.streaming import live
+from touchline.streaming import ingest, live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,4 +82,8 @@ JOBS: dict[str, Job] = {
     "result_quarantine": result_messages.run_result_quarantine,
     "dedup_result_messages": result_messages.run_dedup_result_messages,
     "publish_results": result_messages.run_publish_results,
+    "ingest_results": ingest.run_ingest_results,
+    "live_total_goals": ingest.run_live_total_goals,
+    "live_home_away_games": ingest.run_live_home_away_games,
+    "live_total_hosts": ingest.run_live_total_hosts,
 }
