@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import catalog_views, poll_views, result_messages, results_reports, results_views
-from touchline.streaming import ingest, live
+from touchline.streaming import ingest, live, polls
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -86,4 +86,6 @@ JOBS: dict[str, Job] = {
     "live_total_goals": ingest.run_live_total_goals,
     "live_home_away_games": ingest.run_live_home_away_games,
     "live_total_hosts": ingest.run_live_total_hosts,
+    "stream_polls_to_deltas": polls.run_stream_polls_to_deltas,
+    "replay_match_statistics": polls.run_replay_match_statistics,
 }
