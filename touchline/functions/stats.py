@@ -7,7 +7,7 @@ leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -23,27 +23,34 @@ def stat_number(value: Column) -> Column:
     )
 
 
-def last_per_type(entries: Column) -> Column:
-    """Keep, for every statistic name, only its last entry in the list.
+def last_value(entries: Column, name: str) -> Column:
+    """Integer value of the last entry called ``name``; 0 when there is none.
 
-    Feeds occasionally repeat a name; the last occurrence wins. Entries with
-    no name are dropped. Order of the surviving entries is kept.
+    Native array expressions only: the names and values are reversed and the
+    first position of ``name`` in the reversed names is its last entry.
     """
-    return F.filter(
-        entries,
-        lambda x, i: x["type"].isNotNull()
-        & ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda y: y["type"] == x["type"],
-        ),
-    )
+    position = F.array_position(F.reverse(entries["type"]), F.lit(name)).cast("int")
+    value = F.element_at(F.reverse(entries["value"]), F.greatest(position, F.lit(1)))
+    return F.when(position > 0, stat_number(value)).otherwise(F.lit(0).cast("bigint"))
+
+
+def is_last_of_type(entries: Column, pos: Column, name: Column) -> Column:
+    """True when entry ``pos`` (0-based) is the last entry called ``name``."""
+    last = F.size(entries) - F.array_position(F.reverse(entries["type"]), name)
+    return name.isNotNull() & (pos == last)
 
 
 def stat_map(entries: Column) -> Column:
-    """Map of statistic name to its integer value for one side's entries."""
-    deduped = last_per_type(F.coalesce(entries, F.array().cast("array<struct<type:string,value:string>>")))
-    return F.map_from_entries(
-        F.transform(deduped, lambda x: F.struct(x["type"].alias("key"), stat_number(x["value"]).alias("value")))
+    """Map of statistic name to integer value for one side (last entry wins)."""
+    names = F.array_distinct(F.filter(entries["type"], lambda t: t.isNotNull()))
+    return F.map_from_arrays(
+        names,
+        F.transform(
+            names,
+            lambda n: stat_number(
+                F.element_at(F.reverse(entries["value"]), F.array_position(F.reverse(entries["type"]), n).cast("int"))
+            ),
+        ),
     )
 
 
@@ -55,18 +62,26 @@ def side_entries(response: Column, side: int) -> Column:
     )
 
 
-def wide_columns(response: Column) -> list[Column]:
-    """The 32 ``home_<stat>``/``away_<stat>`` columns from a two-sided response.
+def with_wide_columns(df: DataFrame, response: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the 32 ``home_<stat>``/``away_<stat>`` columns.
 
-    A statistic that a side does not list counts as 0.
+    Each side's names and values are reversed once into their own columns;
+    a name's last entry is then the first position of the name in the
+    reversed names. A statistic a side does not list counts as 0.
     """
+    sides = []
+    for side in (0, 1):
+        entries = side_entries(F.col(response), side)
+        sides += [F.reverse(entries["type"]).alias(f"_t{side}"), F.reverse(entries["value"]).alias(f"_v{side}")]
+    reversed_sides = df.select(*keep, *sides)
     cols = []
     for side, prefix in enumerate(schemas.SIDE_PREFIXES):
-        values = stat_map(side_entries(response, side))
         for name in schemas.STAT_NAMES:
+            position = F.array_position(F.col(f"_t{side}"), F.lit(name)).cast("int")
+            value = F.element_at(F.col(f"_v{side}"), F.greatest(position, F.lit(1)))
             cols.append(
-                F.coalesce(F.element_at(values, F.lit(name)), F.lit(0).cast("bigint")).alias(
-                    f"{prefix}_{schemas.stat_slug(name)}"
-                )
+                F.when(position > 0, stat_number(value))
+                .otherwise(F.lit(0).cast("bigint"))
+                .alias(f"{prefix}_{schemas.stat_slug(name)}")
             )
-    return cols
+    return reversed_sides.select(*keep, *cols)

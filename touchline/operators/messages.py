@@ -90,6 +90,6 @@ def kept(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("valid_json") & (F.coalesce(F.size("statistics"), F.lit(0)) > 0))
 
 
-def wide_deltas(parsed: DataFrame) -> list[Column]:
-    """The 32 home/away columns of a message (missing or null values as 0)."""
-    return S.wide_columns(F.col("statistics"))
+def kept_wide(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Kept messages with ``keep`` columns and the 32 home/away deltas."""
+    return S.with_wide_columns(kept(parsed), "statistics", list(keep))

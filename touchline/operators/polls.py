@@ -104,8 +104,10 @@ def long_stats(polls: DataFrame, *carry: str) -> DataFrame:
         "side",
         F.col("s.team.id").alias("team_id"),
         F.col("s.team").alias("team"),
-        F.posexplode(S.last_per_type(F.col("s.statistics"))).alias("pos", "e"),
+        F.col("s.statistics").alias("all"),
+        F.posexplode("s.statistics").alias("pos", "e"),
     )
+    entries = entries.filter(S.is_last_of_type(F.col("all"), F.col("pos"), F.col("e.type")))
     return entries.select(
         "fixture_id",
         "minute",
@@ -151,7 +153,7 @@ def after_gap(polls: DataFrame) -> DataFrame:
 
 def wide(polls: DataFrame) -> DataFrame:
     """fixture_id, minute and the 32 home/away statistic columns per poll."""
-    return polls.select("fixture_id", "minute", *S.wide_columns(F.col("response")))
+    return S.with_wide_columns(polls, "response", ["fixture_id", "minute"])
 
 
 def final_polls(polls: DataFrame) -> DataFrame:

@@ -329,15 +329,18 @@ def run_collect_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_prepare_deltas(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the filled and the delta series (one record per match and minute)."""
+    """Write the delta table, and the filled and delta series as JSON records.
+
+    The series hold one record per match and minute, empty records kept,
+    each match's records together and in minute order.
+    """
     out = out or run_dir(spark, "prepare_deltas")
     polls = tables.polls(spark, root)
-    result = prepare_deltas(polls)
-    result.write.mode("overwrite").parquet(f"{out}/stats")
-    stats = spark.read.parquet(f"{out}/stats")
-    filled_series(polls).write.mode("overwrite").partitionBy("fixture_id").json(f"{out}/filled")
-    delta_records(polls).write.mode("overwrite").partitionBy("fixture_id").json(f"{out}/deltas")
-    return stats
+    prepare_deltas(polls).write.mode("overwrite").parquet(f"{out}/stats")
+    for name, series in (("filled", filled_series(polls)), ("deltas", delta_records(polls))):
+        ordered = series.repartition("fixture_id").sortWithinPartitions("fixture_id", "minute")
+        ordered.write.mode("overwrite").json(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/stats")
 
 
 def filled_series(polls: DataFrame) -> DataFrame:

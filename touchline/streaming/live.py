@@ -40,9 +40,7 @@ STATE_SCHEMA = "fixture_id BIGINT, messages BIGINT, last_offset BIGINT, minute I
 def kept_wide(messages: DataFrame) -> DataFrame:
     """Kept messages with fixture_id, offset, timestamp, second, minute and 32 deltas."""
     parsed = M.parse_stat_messages(messages)
-    return M.kept(parsed).select(
-        "fixture_id", "offset", "timestamp", "second", "minute", *M.wide_deltas(parsed)
-    )
+    return M.kept_wide(parsed, "fixture_id", "offset", "timestamp", "second", "minute")
 
 
 def live_match_totals(
