@@ -21,7 +21,14 @@ from touchline import schemas
 # The header line of the results CSV files.
 RESULTS_HEADER = ",".join(schemas.RESULT_COLUMNS)
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+_CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "columnNameOfCorruptRecord": "_bad_line", "mode": "PERMISSIVE"}
 _RAW_SCHEMA = ", ".join(f"{c} STRING" for c in schemas.RESULT_COLUMNS) + ", _bad_line STRING"
 

@@ -36,8 +36,8 @@ def file_stream(
 def table_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream table ``name`` stored as the file ``<root>/<name>.parquet``."""
-    return file_stream(spark, root, TABLE_SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    """Stream table ``name``: the files ``<root>/<name>*.parquet``, as they land."""
+    return file_stream(spark, root, TABLE_SCHEMAS[name], f"{name}*.parquet", max_files_per_trigger)
 
 
 def kafka_stream(
