@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import catalog_views, poll_views, result_messages, results_reports, results_views
+from touchline.plans import catalog_views, models, poll_views, result_messages, results_reports, results_views
 from touchline.streaming import ingest, live, polls
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -88,4 +88,6 @@ JOBS: dict[str, Job] = {
     "live_total_hosts": ingest.run_live_total_hosts,
     "stream_polls_to_deltas": polls.run_stream_polls_to_deltas,
     "replay_match_statistics": polls.run_replay_match_statistics,
+    "team_strength_fit": models.run_team_strength_fit,
+    "outcome_from_stats": models.run_outcome_from_stats,
 }
