@@ -72,3 +72,31 @@ def test_outcome_model_beats_guessing_the_commonest_outcome(spark, odd_root):
     for r in held_out:
         counts[r.actual] += 1
     assert accuracy >= max(counts.values()) / len(held_out) - 0.05
+
+
+def test_goals_forecast_held_out_error_stays_near_the_average(spark, odd_root):
+    """Held-out squared error of the forecast against the training mean.
+
+    On these tables the in-game statistics carry little signal about final
+    goals, so the forecast only has to stay within 10% of the mean's error;
+    it must also give a positive expectation for every live side.
+    """
+    import os
+
+    from pyspark.sql import functions as F
+
+    root = os.path.join(os.path.dirname(odd_root), "sf0.01")
+    data = models.goals_training(
+        tables.results(spark, root), tables.catalog_pages(spark, root), tables.polls(spark, root)
+    ).cache()
+    held_out = F.pmod(F.xxhash64("fixture_id"), F.lit(4)) == 0
+    train, test = data.filter(~held_out), data.filter(held_out & (F.col("minute") >= 60))
+    model = models.fit_goals_model(train)
+    mean = train.agg(F.avg("label")).first()[0]
+    scored = model.transform(test).select(
+        F.avg((F.col("prediction") - F.col("label")) ** 2).alias("model"),
+        F.avg((F.lit(mean) - F.col("label")) ** 2).alias("mean"),
+        F.min("prediction").alias("lowest"),
+    ).first()
+    assert scored.lowest > 0
+    assert scored.model <= 1.1 * scored.mean

@@ -90,4 +90,5 @@ JOBS: dict[str, Job] = {
     "replay_match_statistics": polls.run_replay_match_statistics,
     "team_strength_fit": models.run_team_strength_fit,
     "outcome_from_stats": models.run_outcome_from_stats,
+    "goals_forecast": models.run_goals_forecast,
 }

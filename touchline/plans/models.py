@@ -157,3 +157,135 @@ def run_team_strength_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def run_outcome_from_stats(spark: SparkSession, root: str) -> DataFrame:
     return outcome_from_stats(tables.catalog_pages(spark, root), tables.polls(spark, root))
+
+
+# Features of one side at one moment of a match, all from cumulative statistics.
+FORECAST_STATS = ["shots_on_goal", "total_shots", "corner_kicks", "ball_possession"]
+MATCH_MINUTES = 90.0
+
+
+def _club_history(pages: DataFrame) -> DataFrame:
+    """Goals scored and conceded and games per club and fixture, from the catalog."""
+    cat = C.played(C.current(pages))
+    return cat.select(
+        F.col("id").alias("fixture_id"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit(0).alias("side"), F.col("home_team_id").alias("team_id"),
+                    F.col("home_goals").alias("gf"), F.col("away_goals").alias("ga"),
+                ),
+                F.struct(
+                    F.lit(1).alias("side"), F.col("away_team_id").alias("team_id"),
+                    F.col("away_goals").alias("gf"), F.col("home_goals").alias("ga"),
+                ),
+            )
+        ),
+    )
+
+
+def _side_rows(wide: DataFrame) -> DataFrame:
+    """One row per fixture, minute and side with that side's statistics."""
+    sides = []
+    for side, (own, other) in enumerate((("home", "away"), ("away", "home"))):
+        sides.append(
+            F.struct(
+                F.lit(side).alias("side"),
+                *[F.col(f"{own}_{s}").cast("double").alias(s) for s in FORECAST_STATS],
+                F.col(f"{other}_goalkeeper_saves").cast("double").alias("opponent_saves"),
+            )
+        )
+    return wide.select("fixture_id", "minute", F.inline(F.array(*sides)))
+
+
+def _with_form(rows: DataFrame, history: DataFrame, results: DataFrame) -> DataFrame:
+    """Add each side's and its opponent's scoring rates from other matches.
+
+    A club's rate leaves out the match itself; clubs without other matches
+    take the average goals per side of the historical results.
+    """
+    played = R.played(results)
+    base = played.select(((F.sum("home_score") + F.sum("away_score")) / (2 * F.count(F.lit(1)))).alias("r")).scalar()
+    totals = history.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("gf").alias("gf"), F.sum("ga").alias("ga")
+    )
+    own = history.join(totals.withColumnRenamed("gf", "tgf").withColumnRenamed("ga", "tga"), "team_id")
+    own = own.select(
+        "fixture_id", "side", "team_id",
+        F.coalesce((F.col("tgf") - F.col("gf")) / F.nullif(F.col("games") - 1, F.lit(0)), base).alias("attack_rate"),
+        F.coalesce((F.col("tga") - F.col("ga")) / F.nullif(F.col("games") - 1, F.lit(0)), base).alias("defence_rate"),
+    )
+    opp = own.select(
+        "fixture_id", (1 - F.col("side")).alias("side"), F.col("defence_rate").alias("opponent_concedes")
+    )
+    form = own.join(opp, ["fixture_id", "side"]).select("fixture_id", "side", "team_id", "attack_rate", "opponent_concedes")
+    return rows.join(form, ["fixture_id", "side"], "left").na.fill(0.0, ["attack_rate", "opponent_concedes"])
+
+
+def _features() -> list[str]:
+    return [f"log_{c}" for c in (*FORECAST_STATS, "opponent_saves", "attack_rate", "opponent_concedes")] + ["elapsed"]
+
+
+def _log_features(rows: DataFrame) -> DataFrame:
+    """Counts and rates as logarithms, so the log link multiplies their effects."""
+    return rows.select(
+        "*",
+        *[
+            F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"log_{c}")
+            for c in (*FORECAST_STATS, "opponent_saves", "attack_rate", "opponent_concedes")
+        ],
+    )
+
+
+def goals_training(results: DataFrame, pages: DataFrame, polls: DataFrame) -> DataFrame:
+    """Polled matches at every populated minute, labelled with each side's final goals."""
+    history = _club_history(pages)
+    rows = _side_rows(P.wide(P.populated(P.latest(polls))))
+    rows = rows.withColumn("elapsed", F.least(F.col("minute") / MATCH_MINUTES, F.lit(1.0)))
+    labelled = rows.join(history.select("fixture_id", "side", F.col("gf").cast("double").alias("label")), ["fixture_id", "side"])
+    return _log_features(_with_form(labelled, history, results))
+
+
+def live_features(results: DataFrame, pages: DataFrame, state: DataFrame) -> DataFrame:
+    """Each live match's current totals per side, from the per-match stream state."""
+    history = _club_history(pages)
+    rows = _side_rows(state).withColumn("elapsed", F.least(F.col("minute") / MATCH_MINUTES, F.lit(1.0)))
+    return _log_features(_with_form(rows, history, results))
+
+
+def fit_goals_model(training: DataFrame):
+    """Poisson regression of final goals on the side's features (Spark ML)."""
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=_features(), outputCol="features", handleInvalid="skip"),
+            GeneralizedLinearRegression(family="poisson", link="log", maxIter=50, regParam=0.001),
+        ]
+    ).fit(training)
+
+
+def goals_forecast(results: DataFrame, pages: DataFrame, polls: DataFrame, state: DataFrame) -> DataFrame:
+    """Expected final goals per side of every live match, given its state so far."""
+    model = fit_goals_model(goals_training(results, pages, polls))
+    live = model.transform(live_features(results, pages, state))
+    return live.select(
+        "fixture_id",
+        F.when(F.col("side") == 0, "home").otherwise("away").alias("side"),
+        "team_id",
+        "minute",
+        F.col("prediction").alias("expected_goals"),
+    )
+
+
+def run_goals_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast final goals for the matches of the statistics stream.
+
+    The per-match state comes from the live state job over the stream.
+    """
+    from touchline.streaming import live
+
+    state = live.run_live_match_state(spark, root)
+    return goals_forecast(
+        tables.results(spark, root), tables.catalog_pages(spark, root), tables.polls(spark, root), state
+    )
