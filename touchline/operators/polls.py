@@ -52,25 +52,26 @@ def latest(
     first: int | None = FIRST_MINUTE,
     last: int | None = LAST_MINUTE,
     with_versions: bool = False,
+    with_parameters: bool = False,
 ) -> DataFrame:
     """One row per path, its latest version; minutes outside [first, last] dropped.
 
-    Columns: fixture_id, minute, path, modified, parameters, errors,
-    response, status, and ``versions`` (distinct modified times) on request.
-    Rows equal in path and modified are copies, so ties are harmless.
+    Columns: fixture_id, minute, path, modified, errors, response, status,
+    and on request ``parameters`` and ``versions`` (distinct modified
+    times); only the columns asked for travel through the shuffle. Rows
+    equal in path and modified are copies, so ties are harmless.
     """
     rows = keyed(polls)
     if first is not None:
         rows = rows.filter(F.col("minute") >= first)
     if last is not None:
         rows = rows.filter(F.col("minute") <= last)
-    aggs = [
-        F.max_by(F.struct("modified", "parameters", "errors", "response"), F.col("modified")).alias("p")
-    ]
+    carried = ["modified", *(["parameters"] if with_parameters else []), "errors", "response"]
+    aggs = [F.max_by(F.struct(*carried), F.col("modified")).alias("p")]
     if with_versions:
         aggs.append(F.size(F.collect_set("modified")).cast("bigint").alias("versions"))
     out = rows.groupBy("fixture_id", "minute", "path").agg(*aggs)
-    cols = ["fixture_id", "minute", "path", "p.modified", "p.parameters", "p.errors", "p.response"]
+    cols = ["fixture_id", "minute", "path", *[f"p.{c}" for c in carried]]
     if with_versions:
         cols.append("versions")
     out = out.select(*cols)

@@ -24,7 +24,7 @@ LONG_COLUMNS = ["fixture_id", "minute", "side", "stat", "raw_value", "value", "d
 
 def load_snapshots(polls: DataFrame) -> DataFrame:
     """One row per poll path with its latest version, status and version count."""
-    latest = P.latest(polls, first=None, last=None, with_versions=True)
+    latest = P.latest(polls, first=None, last=None, with_versions=True, with_parameters=True)
     return latest.select(
         "fixture_id",
         "minute",
