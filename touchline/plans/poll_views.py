@@ -141,10 +141,7 @@ def possession_check(polls: DataFrame) -> DataFrame:
         "fixture_id",
         "minute",
         *[
-            F.coalesce(
-                F.element_at(S.stat_map(S.side_entries(F.col("response"), side)), F.lit("Ball Possession")),
-                F.lit(0).cast("bigint"),
-            ).alias(name)
+            S.last_value(S.side_entries(F.col("response"), side), "Ball Possession").alias(name)
             for side, name in ((0, "home"), (1, "away"))
         ],
     )

@@ -28,13 +28,6 @@ WINDOW_SECONDS = 100
 TOTALS_SCHEMA = "fixture_id BIGINT, seq BIGINT, minute INT, " + ", ".join(
     f"{c} BIGINT" for c in schemas.WIDE_COLUMNS
 )
-WINDOW_SCHEMA = (
-    "fixture_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, messages BIGINT, minute INT, "
-    + ", ".join(f"{c} BIGINT" for c in schemas.WIDE_COLUMNS)
-)
-STATE_SCHEMA = "fixture_id BIGINT, messages BIGINT, last_offset BIGINT, minute INT, " + ", ".join(
-    f"{c} BIGINT" for c in schemas.WIDE_COLUMNS
-)
 
 
 def kept_wide(messages: DataFrame) -> DataFrame:
