@@ -80,3 +80,18 @@ def test_polls_merge_later_versions(spark, small_root):
     run = polls.run_stream_polls_to_deltas
     resumed = _resume(spark, run, "stat_polls", small_root, early)
     _same(resumed, run(spark, small_root, tempfile.mkdtemp(prefix="touchline-once-")))
+
+
+def test_compacted_changelog_reads_the_same_rows(spark, small_root):
+    from touchline.streaming import sinks
+
+    root, late = _split(small_root, "stat_messages", _first_half_by_offset)
+    out = tempfile.mkdtemp(prefix="touchline-compact-")
+    live.run_live_match_state(spark, root, out)
+    keys = ["fixture_id"]
+    before = sinks.read_current(spark, f"{out}/changes", keys)
+    assert sinks.compact(spark, f"{out}/changes", keys) >= 0
+    _same(sinks.read_current(spark, f"{out}/changes", keys), before)
+    pq.write_table(late, os.path.join(root, "stat_messages-late.parquet"))
+    resumed = live.run_live_match_state(spark, root, out)
+    _same(resumed, live.run_live_match_state(spark, small_root, tempfile.mkdtemp(prefix="touchline-once-")))

@@ -73,14 +73,53 @@ def changelog(
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """Current rows of a changelog: each key's row from the highest batch.
 
+    When a compacted snapshot exists (see ``compact``), only the snapshot and
+    the batches after it are read; the batch filter prunes the older folders.
     One aggregation by key, partial before its shuffle.
     """
     log = read_log(spark, path, schema)
+    upto, snapshot = _latest_snapshot(spark, path, schema)
+    if snapshot is not None:
+        log = snapshot.withColumn("batch", F.lit(upto).cast("bigint")).unionByName(
+            log.filter(F.col("batch") > upto)
+        )
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> int:
+    """Write the changelog's current rows as a snapshot beside it; return its batch.
+
+    Snapshots go to ``<path>_snapshots/upto=<batch>``. Later reads start from
+    the newest snapshot, so their cost follows the number of keys and the
+    batches since, not the whole history. Folders of batches up to the
+    snapshot are no longer read and may be removed by the operator.
+    """
+    log = read_log(spark, path, schema)
+    top = log.select(F.max("batch")).first()[0]
+    if top is None:
+        return -1
+    current = read_current(spark, path, keys, schema).cache()
+    current.write.mode("overwrite").parquet(f"{path}_snapshots/upto={top}")
+    current.unpersist()
+    return int(top)
+
+
+def _latest_snapshot(spark: SparkSession, path: str, schema: str | None):
+    try:
+        snapshots = spark.read.parquet(f"{path}_snapshots")
+    except AnalysisException:
+        return None, None
+    top = snapshots.select(F.max("upto")).first()[0]
+    if top is None:
+        return None, None
+    rows = snapshots.filter(F.col("upto") == top).drop("upto")
+    if schema:
+        rows = rows.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+    return int(top), rows
+
+
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows of a batch-partitioned table, with its ``batch`` column.
 
