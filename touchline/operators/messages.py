@@ -65,23 +65,29 @@ def parse_stat_messages(messages: DataFrame) -> DataFrame:
     timestamp), ``minute``, ``statistics`` (typed) and ``problem``: null for a
     usable message, else not_json, no_minute or no_statistics.
     """
-    v = F.try_parse_json(F.col("value"))
-    parsed = messages.withColumn("_v", v)
-    minute_type = F.schema_of_variant(F.variant_get(F.col("_v"), "$.minute", "variant"))
-    stats_type = F.schema_of_variant(F.variant_get(F.col("_v"), "$.statistics", "variant"))
+    v = F.col("_v")
+    minute_type = F.schema_of_variant(F.variant_get(v, "$.minute", "variant"))
+    stats_type = F.schema_of_variant(F.variant_get(v, "$.statistics", "variant"))
     problem = (
-        F.when(F.col("_v").isNull(), F.lit(NOT_JSON))
+        F.when(v.isNull(), F.lit(NOT_JSON))
         .when(~F.coalesce(minute_type.isin(*_INTEGER_TYPES), F.lit(False)), F.lit(NO_MINUTE))
         .when(~F.coalesce(stats_type.startswith("ARRAY"), F.lit(False)), F.lit(NO_STATISTICS))
     )
-    return parsed.select(
+    # The parse results come out of a one-row generator: filters on them
+    # (such as the kept-message filter) cannot be pushed below it, so each
+    # value is parsed once instead of once per filter and projection.
+    parsed = F.struct(
+        F.try_variant_get(v, "$.minute", "int").alias("minute"),
+        F.try_variant_get(v, "$.statistics", _STATS_TYPE).alias("statistics"),
+        problem.alias("problem"),
+        v.isNotNull().alias("valid_json"),
+    )
+    with_variant = messages.withColumn("_v", F.try_parse_json(F.col("value")))
+    return with_variant.select(
         *messages.columns,
         keys.fixture_from_topic(F.col("topic")).alias("fixture_id"),
         F.unix_seconds(F.col("timestamp")).alias("second"),
-        F.try_variant_get(F.col("_v"), "$.minute", "int").alias("minute"),
-        F.try_variant_get(F.col("_v"), "$.statistics", _STATS_TYPE).alias("statistics"),
-        problem.alias("problem"),
-        F.col("_v").isNotNull().alias("valid_json"),
+        F.inline(F.array(parsed)),
     )
 
 
