@@ -103,14 +103,18 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.json(path)
 
 
-def write_view(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", **options: str) -> DataFrame:
-    """Store a view as a table and return it as read back from storage.
+def write_view(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Store a view as the next version of the table at ``path`` and return it.
 
-    Parquet by default; any installed data source works through ``fmt`` and
-    ``options`` (a document-store connector, for instance).
+    Each write adds ``version=<n>`` beside the earlier versions instead of
+    deleting them; readers of the view take the highest version (see
+    ``latest_version``). Parquet by default; any installed data source works
+    through ``fmt`` and ``options`` (a document-store connector, for instance).
     """
-    df.write.format(fmt).mode(mode).options(**options).save(path)
-    return df.sparkSession.read.format(fmt).options(**options).load(path)
+    version, _ = latest_version(spark=df.sparkSession, table=path)
+    target = f"{path}/version={version + 1}"
+    df.write.format(fmt).mode("errorifexists").options(**options).save(target)
+    return df.sparkSession.read.format(fmt).options(**options).load(target)
 
 
 def poll_keys(polls: DataFrame) -> DataFrame:
@@ -137,5 +141,5 @@ def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | No
 def write_version(df: DataFrame, table: str, version: int) -> DataFrame:
     """Write ``df`` as version ``version`` of a copy-on-write table and read it back."""
     path = f"{table}/version={version}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
