@@ -63,7 +63,7 @@ def test_catalog_files_read_back(spark, small_root):
 
 def test_results_csv_round_trip_keeps_text_exactly(spark, odd_root):
     results = tables.results(spark, odd_root)
-    out = tempfile.mkdtemp(prefix="touchline-csv-")
+    out = tempfile.mkdtemp(prefix="touchline-csv-") + "/results"
     files.write_results_csv(results, out)
     back = files.read_results_csv(spark, out)
     # An empty text field is written as an empty field and reads back as null.

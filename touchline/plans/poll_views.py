@@ -284,7 +284,7 @@ def write_messages(messages: DataFrame, path: str) -> None:
         messages.repartition("topic")
         .sortWithinPartitions("topic", "offset")
         .select([f.name for f in schemas.MESSAGE.fields])
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
 
@@ -333,10 +333,10 @@ def run_prepare_deltas(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or run_dir(spark, "prepare_deltas")
     polls = tables.polls(spark, root)
-    prepare_deltas(polls).write.mode("overwrite").parquet(f"{out}/stats")
+    prepare_deltas(polls).write.mode("errorifexists").parquet(f"{out}/stats")
     for name, series in (("filled", filled_series(polls)), ("deltas", delta_records(polls))):
         ordered = series.repartition("fixture_id").sortWithinPartitions("fixture_id", "minute")
-        ordered.write.mode("overwrite").json(f"{out}/{name}")
+        ordered.write.mode("errorifexists").json(f"{out}/{name}")
     return spark.read.parquet(f"{out}/stats")
 
 

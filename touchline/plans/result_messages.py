@@ -64,7 +64,7 @@ def write_result_messages(messages: DataFrame, path: str) -> None:
         "value",
         F.current_timestamp().alias("timestamp"),
     )
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
 
 
 def send_result_messages(messages: DataFrame, servers: str) -> None:

@@ -142,30 +142,30 @@ def results_quality(results: DataFrame) -> DataFrame:
 
 
 def run_total_goals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store goals per team of the master (teams on both sides), replacing the old view."""
+    """Store goals per team of the master (teams on both sides), as the view's next version."""
     return files.write_view(total_goals(tables.results(spark, root)), out or run_dir(spark, "total_goals"))
 
 
 def run_total_goals_full(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store goals per team of the master, one-sided teams kept, replacing the old view."""
+    """Store goals per team of the master, one-sided teams kept, as the view's next version."""
     view = total_goals(tables.results(spark, root), how="full")
     return files.write_view(view, out or run_dir(spark, "total_goals_full"))
 
 
 def run_home_away_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store home and away games per team of the master, replacing the old view."""
+    """Store home and away games per team of the master, as the view's next version."""
     view = home_away_games(tables.results(spark, root))
     return files.write_view(view, out or run_dir(spark, "home_away_games"))
 
 
 def run_home_away_games_full(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store home and away games per team, one-sided teams kept, replacing the old view."""
+    """Store home and away games per team, one-sided teams kept, as the view's next version."""
     view = home_away_games(tables.results(spark, root), how="full")
     return files.write_view(view, out or run_dir(spark, "home_away_games_full"))
 
 
 def run_total_hosts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store matches hosted per country of the master, replacing the old view."""
+    """Store matches hosted per country of the master, as the view's next version."""
     return files.write_view(total_hosts(tables.results(spark, root)), out or run_dir(spark, "total_hosts"))
 
 
@@ -198,5 +198,5 @@ def run_results_quality(spark: SparkSession, root: str, out: str | None = None)
     """Count rule breaches and write the breaching rows to a quarantine folder."""
     out = out or run_dir(spark, "results_quality")
     results = tables.results(spark, root)
-    quality_breaches(results).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quality_breaches(results).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return results_quality(results)

@@ -1,7 +1,8 @@
 """File sources and sinks: the CSV master, JSON poll files, series and views.
 
-Readers take a fixed schema and cast known columns by name; writers replace
-earlier output unless told to append. Paths may be local, HDFS or object
+Readers take a fixed schema and cast known columns by name. Writers create
+new folders and never delete existing output; a job's run folder, or the next
+version of a table, holds the output that replaces the previous one. Paths may be local, HDFS or object
 store URIs and may hold globs.
 """
 
@@ -45,8 +46,8 @@ def read_results_csv(spark: SparkSession, *paths: str) -> DataFrame:
     return raw.select(*typed, *extra)
 
 
-def write_results_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write results as CSV files with a header, replacing earlier output."""
+def write_results_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write results as CSV files with a header into a new folder."""
     out = df
     if "neutral" in df.columns:
         out = out.withColumn(
@@ -95,8 +96,8 @@ def read_series(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
     return raw.select(fixture.alias("fixture_id"), "minute", "statistics")
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
-    """Write JSON Lines, replacing earlier output by default."""
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
+    """Write JSON Lines into a new folder."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)

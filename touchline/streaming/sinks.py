@@ -100,8 +100,10 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str | N
     top = log.select(F.max("batch")).first()[0]
     if top is None:
         return -1
+    if _latest_snapshot(spark, path, schema)[0] == top:
+        return int(top)
     current = read_current(spark, path, keys, schema).cache()
-    current.write.mode("overwrite").parquet(f"{path}_snapshots/upto={top}")
+    current.write.mode("errorifexists").parquet(f"{path}_snapshots/upto={top}")
     current.unpersist()
     return int(top)
 
