@@ -91,4 +91,5 @@ JOBS: dict[str, Job] = {
     "team_strength_fit": models.run_team_strength_fit,
     "outcome_from_stats": models.run_outcome_from_stats,
     "goals_forecast": models.run_goals_forecast,
+    "possession_swings": poll_views.run_possession_swings,
 }

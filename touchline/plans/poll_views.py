@@ -148,6 +148,25 @@ def possession_check(polls: DataFrame) -> DataFrame:
     return poss.filter(F.col("home") + F.col("away") != 100)
 
 
+def possession_swings(polls: DataFrame, points: int = 10) -> DataFrame:
+    """Populated polls where home possession moves more than ``points`` from the previous one.
+
+    Momentum alerts: one row per match and populated minute whose home
+    ``Ball Possession`` differs from that at the match's previous populated
+    minute by more than ``points``, with both values.
+    """
+    poss = P.by_fixture(P.populated(P.latest(polls))).select(
+        "fixture_id",
+        "minute",
+        S.last_value(S.side_entries(F.col("response"), 0), "Ball Possession").alias("home"),
+    )
+    w = Window.partitionBy("fixture_id").orderBy("minute")
+    swings = poss.withColumn("previous", F.lag("home").over(w))
+    return swings.filter(F.abs(F.col("home") - F.col("previous")) > points).select(
+        "fixture_id", "minute", "previous", "home"
+    )
+
+
 def rolling_shots(polls: DataFrame, minutes: int = 10, stat: str = "Total Shots") -> DataFrame:
     """Shots per side in the ``minutes`` minutes up to each populated poll."""
     stats = long_stats(polls).filter(F.col("stat") == stat)
@@ -391,6 +410,10 @@ def run_possession_check(spark: SparkSession, root: str) -> DataFrame:
     return possession_check(tables.polls(spark, root))
 
 
+def run_possession_swings(spark: SparkSession, root: str) -> DataFrame:
+    return possession_swings(tables.polls(spark, root))
+
+
 def run_rolling_shots(spark: SparkSession, root: str) -> DataFrame:
     return rolling_shots(tables.polls(spark, root))
 
