@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, source_mix, token_files, toxicity, url_rules, warc
+from touchline.llm import decontamination, repeated_passages, source_mix, token_files, toxicity, url_rules, warc
 from touchline.session import run_dir
 from touchline.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def run_warc(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "warc")
     warc.write_archives(read_table(spark, root, "pages"), path, "2026-01-01T00:00:00Z")
     return warc.read_archives(spark, path, payloads=False).drop("payload")
+
+
+def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Cut passages of 50 words or more that an earlier document also has."""
+    cut = repeated_passages.remove_repeats(read_table(spark, root, "documents"), digest=True)
+    return cut.withColumnRenamed("kept", "kept_sha256")

@@ -14,5 +14,5 @@ from touchline.session import run_dir
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` as Parquet into a fresh shared folder and read them back."""
     path = run_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -106,15 +106,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[:n], _INVERSES[:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes in each span, equal for equal bytes anywhere."""
-    powers, inverses = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of values, equal for equal runs anywhere."""
+    powers, inverses = _powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
     lengths = (ends - starts).astype(np.uint64)
     return mixed((sums[ends] - sums[starts]) * inverses[starts] + lengths)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes in each span."""
+    return run_hashes(_BYTE_VALUES[data], starts, ends)
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
@@ -177,3 +182,14 @@ def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, ends, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def listed(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Row of each element of a column of lists of structs, and the elements' fields.
+
+    Null lists have no elements.
+    """
+    lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    elements = column.flatten()
+    fields = {f.name: elements.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(elements.type)}
+    return np.repeat(np.arange(len(lengths)), lengths), fields
