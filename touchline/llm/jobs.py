@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, repeated_passages, source_mix, token_files, toxicity, url_rules, warc
+from touchline.llm import decontamination, near_duplicates, repeated_passages, source_mix, token_files, toxicity, url_rules, warc
 from touchline.session import run_dir
 from touchline.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document also has."""
     cut = repeated_passages.remove_repeats(read_table(spark, root, "documents"), digest=True)
     return cut.withColumnRenamed("kept", "kept_sha256")
+
+
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents of similarity 0.75 or more and keep the first of each group."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
