@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, near_duplicates, repeated_passages, source_mix, token_files, toxicity, url_rules, warc
+from touchline.llm import decontamination, near_duplicates, repeated_passages, similar_vectors, source_mix, token_files, toxicity, url_rules, warc
 from touchline.session import run_dir
 from touchline.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents of similarity 0.75 or more and keep the first of each group."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def run_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Link embeddings of cosine 0.95 or more and keep the first of each group."""
+    return similar_vectors.similar_vectors(read_table(spark, root, "embeddings"))
