@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, near_duplicates, repeated_passages, similar_vectors, source_mix, token_files, toxicity, url_rules, warc
+from touchline.llm import decontamination, near_duplicates, repeated_bytes, repeated_passages, similar_vectors, source_mix, token_files, toxicity, url_rules, warc
 from touchline.session import run_dir
 from touchline.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def run_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Link embeddings of cosine 0.95 or more and keep the first of each group."""
     return similar_vectors.similar_vectors(read_table(spark, root, "embeddings"))
+
+
+def run_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Cut strings of 50 bytes or more that an earlier document also has."""
+    cut = repeated_bytes.remove_repeated_bytes(read_table(spark, root, "documents"), digest=True)
+    return cut.withColumnRenamed("kept", "kept_sha256")
