@@ -41,7 +41,7 @@ def parse_results(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("line").isNull(), F.lit(NOT_JSON))
         .when(F.col("line") == F.lit(codec.RESULTS_HEADER), F.lit(HEADER))
-        .when(F.col("raw._bad_line").isNotNull(), F.lit(FIELD_COUNT))
+        .when((F.col("line") == "") | F.col("raw._bad_line").isNotNull(), F.lit(FIELD_COUNT))
         .when(codec.field_problem(F.col("raw")), F.lit(BAD_VALUE))
     )
     return parsed.withColumn("reason", reason)

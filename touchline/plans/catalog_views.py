@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators import catalog as C
 from touchline.operators import results as R
 from touchline.plans import poll_views
-from touchline.session import run_dir
+from touchline.session import run_dir, view_dir
 from touchline.sources import files, tables
 
 FLAT_SCHEMA = (
@@ -82,10 +82,9 @@ def catalog_with_final_stats(pages: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def run_fixture_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flatten every fetched page and write the catalog as JSON records."""
-    out = out or run_dir(spark, "fixture_catalog")
-    files.write_json(C.flatten(tables.catalog_pages(spark, root)), out)
-    return spark.read.schema(FLAT_SCHEMA).json(out)
+    """Flatten every fetched page and store the catalog's next version as JSON records."""
+    out = out or view_dir(spark, "fixture_catalog")
+    return files.write_view(C.flatten(tables.catalog_pages(spark, root)), out, "json")
 
 
 def run_catalog_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

@@ -127,12 +127,17 @@ def approx_stat_quantiles(polls: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def counter_corrections(polls: DataFrame) -> DataFrame:
-    """Counters that fall from one populated poll to the next."""
-    stats = long_stats(polls).filter(~F.col("stat").isin(*schemas.PERCENT_STATS))
-    stats = P.with_previous(stats)
-    return stats.filter(F.col("value") < F.col("previous")).select(
-        "fixture_id", "minute", "side", "stat", "previous", "value"
-    )
+    """Counters that fall from one populated poll to the next, a missing one to 0."""
+    polls = P.populated(P.by_fixture(P.latest(polls)))
+    now = F.array(*[S.stat_map(S.side_entries(F.col("response"), side)) for side in (0, 1)])
+    stats = polls.select("fixture_id", "minute", now.alias("now"))
+    before = F.lag("now").over(Window.partitionBy("fixture_id").orderBy("minute"))
+    sides = stats.withColumn("before", before).select("fixture_id", "minute", "now", F.posexplode("before").alias("side", "earlier"))
+    counters = sides.select(
+        "fixture_id", "minute", "side", F.get("now", F.col("side")).alias("now"), F.explode("earlier").alias("stat", "previous")
+    ).filter(~F.col("stat").isin(*schemas.PERCENT_STATS))
+    value = F.coalesce(F.element_at("now", F.col("stat")), F.lit(0).cast("bigint"))
+    return counters.select("fixture_id", "minute", "side", "stat", "previous", value.alias("value")).filter("value < previous")
 
 
 def possession_check(polls: DataFrame) -> DataFrame:
@@ -149,17 +154,18 @@ def possession_check(polls: DataFrame) -> DataFrame:
 
 
 def possession_swings(polls: DataFrame, points: int = 10) -> DataFrame:
-    """Populated polls where home possession moves more than ``points`` from the previous one.
+    """Polls where home possession moves more than ``points`` from the last known value.
 
-    Momentum alerts: one row per match and populated minute whose home
-    ``Ball Possession`` differs from that at the match's previous populated
-    minute by more than ``points``, with both values.
+    Momentum alerts: one row per match and minute with a known home
+    ``Ball Possession`` that differs from the match's last known one before by
+    more than ``points``, with both values. A null or missing value is unknown,
+    not 0, and neither raises an alert nor hides a later one.
     """
-    poss = P.by_fixture(P.populated(P.latest(polls))).select(
-        "fixture_id",
-        "minute",
-        S.last_value(S.side_entries(F.col("response"), 0), "Ball Possession").alias("home"),
-    )
+    # Only the number is shuffled by match, not the whole response.
+    known = F.filter(S.side_entries(F.col("response"), 0), lambda e: e["type"] == "Ball Possession")
+    last = F.element_at(known["value"], -1)
+    poss = P.populated(P.latest(polls)).filter(F.size(known) > 0).select("fixture_id", "minute", last.alias("polled"))
+    poss = poss.select("fixture_id", "minute", F.substring_index("polled", "%", 1).try_cast("bigint").alias("home")).filter("home is not null")
     w = Window.partitionBy("fixture_id").orderBy("minute")
     swings = poss.withColumn("previous", F.lag("home").over(w))
     return swings.filter(F.abs(F.col("home") - F.col("previous")) > points).select(
@@ -169,7 +175,8 @@ def possession_swings(polls: DataFrame, points: int = 10) -> DataFrame:
 
 def rolling_shots(polls: DataFrame, minutes: int = 10, stat: str = "Total Shots") -> DataFrame:
     """Shots per side in the ``minutes`` minutes up to each populated poll."""
-    stats = long_stats(polls).filter(F.col("stat") == stat)
+    totals = F.array(*[S.last_value(S.side_entries(F.col("response"), side), stat) for side in (0, 1)])
+    stats = P.populated(P.latest(polls)).select("fixture_id", "minute", F.posexplode(totals).alias("side", "value"))
     w = Window.partitionBy("fixture_id", "side").orderBy("minute").rangeBetween(
         Window.unboundedPreceding, -minutes
     )

@@ -131,7 +131,11 @@ def _top_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
     """Rows whose ``value`` ranks in the top ``k`` (rank = 1 + strictly larger)."""
     kth = df.select(value).orderBy(F.col(value).desc()).limit(k).select(F.min(value)).scalar()
     top = df.filter(F.col(value) >= kth)
-    return top.withColumn("rank", F.rank().over(Window.orderBy(F.col(value).desc())))
+    # Ranks come from the distinct values, at most k of them, not from the tied rows.
+    larger = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = top.groupBy(value).agg(F.count("*").alias("ties"))
+    rank = (F.coalesce(F.sum("ties").over(larger), F.lit(0)) + 1).cast("int")
+    return top.join(ranks.select(F.col(value).alias("_value"), rank.alias("rank")), F.col(value) == F.col("_value")).drop("_value")
 
 
 def biggest_wins(results: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import results as R
-from touchline.session import run_dir
+from touchline.session import run_dir, view_dir
 from touchline.sources import files, tables
 
 
@@ -141,48 +141,45 @@ def results_quality(results: DataFrame) -> DataFrame:
 # Jobs: read the tables below ``root``, run the view, store it when asked to.
 
 
-def run_total_goals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_total_goals(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store goals per team of the master (teams on both sides), as the view's next version."""
-    return files.write_view(total_goals(tables.results(spark, root)), out or run_dir(spark, "total_goals"))
+    return files.write_view(total_goals(tables.master(spark, root, ingested)), out or view_dir(spark, "total_goals"))
 
 
-def run_total_goals_full(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_total_goals_full(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store goals per team of the master, one-sided teams kept, as the view's next version."""
-    view = total_goals(tables.results(spark, root), how="full")
-    return files.write_view(view, out or run_dir(spark, "total_goals_full"))
+    view = total_goals(tables.master(spark, root, ingested), how="full")
+    return files.write_view(view, out or view_dir(spark, "total_goals_full"))
 
 
-def run_home_away_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_home_away_games(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store home and away games per team of the master, as the view's next version."""
-    view = home_away_games(tables.results(spark, root))
-    return files.write_view(view, out or run_dir(spark, "home_away_games"))
+    view = home_away_games(tables.master(spark, root, ingested))
+    return files.write_view(view, out or view_dir(spark, "home_away_games"))
 
 
-def run_home_away_games_full(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_home_away_games_full(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store home and away games per team, one-sided teams kept, as the view's next version."""
-    view = home_away_games(tables.results(spark, root), how="full")
-    return files.write_view(view, out or run_dir(spark, "home_away_games_full"))
+    view = home_away_games(tables.master(spark, root, ingested), how="full")
+    return files.write_view(view, out or view_dir(spark, "home_away_games_full"))
 
 
-def run_total_hosts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_total_hosts(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store matches hosted per country of the master, as the view's next version."""
-    return files.write_view(total_hosts(tables.results(spark, root)), out or run_dir(spark, "total_hosts"))
+    return files.write_view(total_hosts(tables.master(spark, root, ingested)), out or view_dir(spark, "total_hosts"))
 
 
 def run_split_historical(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the master's old and recent rows as two CSV folders with a header.
 
-    Returns both sets, labelled by ``period``, as read back from the CSV files.
+    A run adds the next version to each. Returns both sets, labelled by ``period``.
     """
-    out = out or run_dir(spark, "split_historical")
+    out = out or view_dir(spark, "split_historical")
     split = split_historical(tables.results(spark, root))
     for period in ("old", "recent"):
-        files.write_results_csv(split.filter(F.col("period") == period).drop("period"), f"{out}/{period}")
-    parts = [
-        files.read_results_csv(spark, f"{out}/{period}").withColumn("period", F.lit(period))
-        for period in ("old", "recent")
-    ]
-    return parts[0].unionByName(parts[1])
+        rows = files.csv_form(split.filter(F.col("period") == period).drop("period"))
+        files.write_view(rows, f"{out}/{period}", "csv", **files.CSV_OPTIONS)
+    return split
 
 
 def run_old_vs_recent(spark: SparkSession, root: str) -> DataFrame:

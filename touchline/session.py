@@ -26,6 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def view_dir(spark: SparkSession, view: str) -> str:
+    """The one folder of a stored view below the shared folder, the same for every run."""
+    return f"{shared_dir(spark)}/touchline/views/{view}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/touchline/{job}/{uuid.uuid4().hex}"

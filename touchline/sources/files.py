@@ -8,7 +8,6 @@ store URIs and may hold globs.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ CSV_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
 }
 
 
@@ -46,14 +46,16 @@ def read_results_csv(spark: SparkSession, *paths: str) -> DataFrame:
     return raw.select(*typed, *extra)
 
 
+def csv_form(results: DataFrame) -> DataFrame:
+    """Results as the CSV files write them: ``neutral`` as TRUE or FALSE."""
+    if "neutral" not in results.columns:
+        return results
+    return results.withColumn("neutral", F.when(F.col("neutral"), "TRUE").when(~F.col("neutral"), "FALSE"))
+
+
 def write_results_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write results as CSV files with a header into a new folder."""
-    out = df
-    if "neutral" in df.columns:
-        out = out.withColumn(
-            "neutral", F.when(F.col("neutral"), "TRUE").when(~F.col("neutral"), "FALSE")
-        )
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    csv_form(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_poll_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -108,14 +110,30 @@ def write_view(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -
     """Store a view as the next version of the table at ``path`` and return it.
 
     Each write adds ``version=<n>`` beside the earlier versions instead of
-    deleting them; readers of the view take the highest version (see
-    ``latest_version``). Parquet by default; any installed data source works
-    through ``fmt`` and ``options`` (a document-store connector, for instance).
+    deleting them, and thereby replaces them for readers (see ``read_view``).
+    Parquet by default; any installed file format works through ``fmt``.
     """
-    version, _ = latest_version(spark=df.sparkSession, table=path)
-    target = f"{path}/version={version + 1}"
+    spark = df.sparkSession
+    target = f"{path}/version={max(_versions(spark, path), default=0) + 1}"
     df.write.format(fmt).mode("errorifexists").options(**options).save(target)
-    return df.sparkSession.read.format(fmt).options(**options).load(target)
+    return spark.read.format(fmt).schema(df.schema).options(**options).load(target)
+
+
+def read_view(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """The current version of a stored view: the newest whose write has ended."""
+    done = [n for n, complete in _versions(spark, path).items() if complete]
+    return spark.read.format(fmt).options(**options).load(f"{path}/version={max(done)}")
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Versions of the table at ``path`` by folder name, and whether each is complete."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return {}
+    found = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("version=")]
+    success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {int(f.getName().removeprefix("version=")): store.exists(success(f, "_SUCCESS")) for f in found}
 
 
 def poll_keys(polls: DataFrame) -> DataFrame:
@@ -126,17 +144,14 @@ def poll_keys(polls: DataFrame) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    """Highest ``version=<n>`` folder of a copy-on-write table and its rows.
+    """Highest ``version=<n>`` folder of a copy-on-write table, and its current rows.
 
-    Returns ``(0, None)`` when the table does not exist yet.
+    Versions are found by folder name. Returns ``(0, None)`` when the table does
+    not exist yet; a version whose write failed counts, but is never read.
     """
-    try:
-        versions = spark.read.parquet(table)
-    except AnalysisException:
-        return 0, None
-    numbers = [r[0] for r in versions.select("version").distinct().collect()]
-    top = max(numbers)
-    return top, versions.filter(F.col("version") == top).drop("version")
+    versions = _versions(spark, table)
+    current = read_view(spark, table) if any(versions.values()) else None
+    return max(versions, default=0), current
 
 
 def write_version(df: DataFrame, table: str, version: int) -> DataFrame:

@@ -36,8 +36,13 @@ def file_stream(
 def table_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream table ``name``: the files ``<root>/<name>*.parquet``, as they land."""
-    return file_stream(spark, root, TABLE_SCHEMAS[name], f"{name}*.parquet", max_files_per_trigger)
+    """Stream table ``name`` as its files land.
+
+    The table is the file ``<root>/<name>.parquet`` or a folder of part files of
+    that name; files ``<root>/<name>-<anything>.parquet`` beside it add to it.
+    """
+    path = f"{root.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+    return file_stream(spark, path, TABLE_SCHEMAS[name], None, max_files_per_trigger)
 
 
 def kafka_stream(

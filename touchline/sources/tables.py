@@ -38,6 +38,19 @@ def results(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "match_results")
 
 
+# Folder of a master that holds what the results stream appended, by micro-batch.
+INGESTED = "ingested"
+
+
+def master(spark: SparkSession, root: str, ingested: str | None = None) -> DataFrame:
+    """The results table, with the rows ingested into the master folder ``ingested``."""
+    rows = results(spark, root)
+    if ingested is None:
+        return rows
+    added = spark.read.schema(schemas.RESULTS).parquet(f"{ingested}/{INGESTED}")
+    return rows.unionByName(added.select(*rows.columns))
+
+
 def polls(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stat_polls")
 

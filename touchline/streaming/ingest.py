@@ -23,10 +23,9 @@ from touchline.operators import results as R
 from touchline.plans import results_views
 from touchline.session import run_dir
 from touchline.sources import streams
+from touchline.sources.tables import INGESTED
 from touchline.streaming import sinks
 
-INGESTED = "ingested"
-
 
 def _write_batch(master: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
