@@ -24,7 +24,7 @@ from touchline.llm import textarrays as ta
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 24
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 # Bits of a trigger that are compared before the texts are; the bucket's come on top.
 TRIGGER_BITS = 40
 
@@ -142,6 +142,7 @@ def _dictionaries(window: int, bits: int):
                 for p, s, e in zip(block.part[some].tolist(), block.begin[some].tolist(), (block.begin[some] + block.count[some] + window - 1).tolist())
             )
             documents = ids[block.document[some]].astype("<i8").tobytes()
+            text = pa.compress(text, "zstd", asbytes=True)
             out.append((int(bucket[a]), key[0].as_py(), text, block.count[some].astype("<i4").tobytes(), documents))
         names = ["bucket", "block", "phrases", "counts", "documents"]
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
@@ -157,8 +158,10 @@ def _compare(window: int):
         suffixes, documents = [], []
         for text, counts, first in zip(*(rows.column(c).to_pylist() for c in ("phrases", "counts", "documents"))):
             counts = np.frombuffer(counts, "<i4").astype(np.int64)
-            at, of = ta.window_starts(np.concatenate(([0], np.cumsum(counts + window - 1))), window)
-            suffixes.append(ta.rolling(ta.byte_values(np.frombuffer(text, np.uint8)), window)[at])
+            ends = np.cumsum(counts + window - 1)
+            at, of = ta.window_starts(np.concatenate(([0], ends)), window)
+            text = np.frombuffer(pa.decompress(text, int(ends[-1]), "zstd"), np.uint8)
+            suffixes.append(ta.rolling(ta.byte_values(text), window)[at])
             documents.append(np.frombuffer(first, "<i8")[of])
         bounds = np.concatenate(([0], np.cumsum([len(s) for s in suffixes])))
         suffix, document = np.concatenate(suffixes), np.concatenate(documents)
