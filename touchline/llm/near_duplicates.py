@@ -26,10 +26,10 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
 
 # 26 bands of 3 minima miss a pair of similarity 0.75 once in a million.
-HASHES, BAND_ROWS, BANDS = 80, 3, 26
+HASHES, BAND_ROWS, BANDS = 256, 3, 26
 LOW_BITS = 4
-# Four standard errors of the estimate from 80 minima.
-ESTIMATE_SLACK = 0.2
+# Four standard errors of the estimate from 256 minima.
+ESTIMATE_SLACK = 0.115
 
 _RNG = np.random.default_rng(20240229)
 _XORS = _RNG.integers(0, 1 << 32, (HASHES, 1), np.uint32)
@@ -55,8 +55,8 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
 def _minima(shingles: np.ndarray) -> np.ndarray:
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(short), 8192):
-        values = short[None, at : at + 8192] ^ _XORS
+    for at in range(0, len(short), 4096):
+        values = short[None, at : at + 4096] ^ _XORS
         values *= _FACTORS
         np.minimum(least, values.min(axis=1), out=least)
     return least
@@ -129,7 +129,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Those pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     pairs = stored(pairs, "near-pairs")
     wanted = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id"), "left_semi")
+    # The number of wanted ids grows with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("_id"), "left_semi")
     texts = stored(texts, "near-texts")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -161,7 +162,7 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     banded = sets.select("id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("band", "hub")
     banded = stored(banded.join(hubs, "band"), "near-bands")
-    low_bits = sets.select(F.col("id").alias("_id"), "low_bits")
+    low_bits = sets.select(F.col("id").alias("_id"), "low_bits", "bands")
     near_enough = estimate(F.col("bits_a"), F.col("bits_b")) >= least - ESTIMATE_SLACK
 
     stars = banded.where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
@@ -173,12 +174,15 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     groups = components(links)
     placed = banded.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("root", "id").alias("group"))
     split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    placed = placed.join(split, "band", "left_semi").join(low_bits, F.col("id") == F.col("_id")).select("band", "id", "group", "low_bits")
+    placed = placed.join(split, "band", "left_semi").join(low_bits, F.col("id") == F.col("_id")).select("band", "id", "group", "low_bits", "bands")
     placed = stored(placed, "near-split")
-    one = placed.select("band", F.col("id").alias("a"), F.col("group").alias("group_a"), F.col("low_bits").alias("bits_a"))
-    other = placed.select("band", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("low_bits").alias("bits_b"))
-    rest = one.join(other, "band").where((F.col("group_a") > F.col("group_b")) & near_enough)
-    more = _confirmed(rest.select("a", "b").distinct(), docs, least)
+    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "low_bits", "bands")]) for side in "ab")
+    one, other = one.withColumnsRenamed({"id_a": "a", "low_bits_a": "bits_a"}), other.withColumnsRenamed({"id_b": "b", "low_bits_b": "bits_b"})
+    # A pair counts in the first band that it shares.
+    shared = F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
+    apart = (F.col("group_a") > F.col("group_b")) & near_enough
+    rest = one.join(other, "band").where(apart & (F.get(shared, F.lit(0)) == F.col("band")))
+    more = _confirmed(rest.select("a", "b"), docs, least)
     groups = components(links.unionByName(more))
 
     found = signed.select("doc_id", *same).join(sets.select(*same, "id"), same, "left")
