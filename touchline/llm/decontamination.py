@@ -156,7 +156,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = WINDOW_WORD
     hits = hits.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("position", "span")).alias("hits"))
     hits = stored(hits, "benchmark-hits")
 
-    near = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "hits")
+    # The number of documents with hits grows with the corpus, so it is never broadcast.
+    near = texts.join(hits.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "hits")
     found = near.mapInArrow(_extend, texts.select("doc_id").schema.add("n_words", "long").add("windows", _WINDOWS))
     each = found.select("doc_id", "n_words", F.explode_outer("windows").alias("w")).select("doc_id", "n_words", "w.*")
     shared = each.join(windows.select("window", "items"), "window", "left")

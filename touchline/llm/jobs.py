@@ -61,7 +61,8 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
 def learned_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Model from the labelled documents outside the fifth that is held out."""
     taught = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("_labelled"), "toxic")
-    return toxicity.fit(documents.select("doc_id", "text").join(taught, F.col("doc_id") == F.col("_labelled")))
+    # Labels grow with the corpus, so they are never broadcast.
+    return toxicity.fit(documents.select("doc_id", "text").join(taught.hint("merge"), F.col("doc_id") == F.col("_labelled")))
 
 
 def held_out(doc_id):
