@@ -8,6 +8,7 @@ in any store, and a task that is run again replaces its own file.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -84,7 +85,8 @@ def write_archives(
 
     ``pages`` has ``page_id`` (unique, not null), ``url`` and ``html``; other
     columns are ignored. A null page has an empty payload. ``written_at`` is the
-    date of the fresh headers. Files hold about ``archive_bytes`` each.
+    date of the fresh headers. Files hold about ``archive_bytes`` each and are
+    compressed with gzip.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     headers = pages.select("page_id", F.octet_length(payload).cast("bigint").alias("payload_bytes"), payload_digest(payload.cast("binary")).alias("payload_digest"))
@@ -94,7 +96,7 @@ def write_archives(
     rows = pages.select("page_id", "url", "html").repartition(files, "page_id")
     rows = rows.join(decided, F.col("page_id") == F.col("_page_id"))
     # The end of a record is the separator that the text writer puts after each row.
-    rows.select(_record(payload, written_at).alias("record")).write.option("lineSep", RECORD_END).text(path)
+    rows.select(_record(payload, written_at).alias("record")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 _HEADER_SCHEMA = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -143,7 +145,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         for batch in batches:
             for content in batch.column(0):
                 rows, held = [], 0
-                for record in _records(memoryview(content.as_buffer())):
+                for record in _records(memoryview(zlib.decompress(content.as_buffer(), wbits=31))):
                     rows.append(record if payloads else (*record[:5], None))
                     held += len(record[5] or b"") + 200
                     if held > 8 << 20:
