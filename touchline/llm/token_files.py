@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import stored
 
 FILE_TEXT_BYTES = 24 << 20
-WORDS_CACHED = 1_000_000
+WORDS_CACHED = 250_000
+MARK = "|"
 NULL_ID = -(1 << 63)
 FOOTER = 24
 
@@ -52,9 +53,9 @@ class TextEncoder:
         self.type = np.dtype(f"<u{width}")
         self.words_apart = words_apart
         self.words: dict[str, bytes] = {}
-        # A special token between words keeps their ids apart in one call.
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.mark_id, self.mark = min(special, default=(None, None))
+        # A sign of one token between words keeps their ids apart in one call.
+        mark_ids = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark_id = mark_ids[0] if len(mark_ids) == 1 else None
 
     def _alone(self, texts: list[str]) -> list[bytes]:
         return [
@@ -62,11 +63,9 @@ class TextEncoder:
         ]
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > WORDS_CACHED:
-            self.words.clear()
-        if self.mark is not None:
-            plain = [w for w in words if self.mark[0] not in w]
-            ids = self.tokenizer.encode_batch_fast([self.mark.join(plain)], add_special_tokens=False)[0].ids
+        if self.mark_id is not None:
+            plain = [w for w in words if MARK not in w]
+            ids = self.tokenizer.encode_batch_fast([f" {MARK} ".join(plain)], add_special_tokens=False)[0].ids
             ids = np.array(ids, self.type)
             cuts = np.flatnonzero(ids == self.mark_id)
             if len(cuts) == len(plain) - 1:
@@ -74,17 +73,18 @@ class TextEncoder:
                 starts = [0, *((cuts + 1) * size).tolist()]
                 ends = [*(cuts * size).tolist(), len(raw)]
                 self.words.update((w, raw[a:b]) for w, a, b in zip(plain, starts, ends))
-                words = [w for w in words if self.mark[0] in w]
+                words = [w for w in words if MARK in w]
         self.words.update(zip(words, self._alone(words)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.words_apart:
             return self._alone(texts)
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w for words in split for w in words}.difference(self.words)
+        wanted = {w for words in split for w in words}
+        new = wanted.difference(self.words)
         if new:
-            if len(self.words) + len(new) > WORDS_CACHED:
-                new = {w for words in split for w in words}
+            if len(self.words) + len(new) > WORDS_CACHED:  # these texts' words are the likeliest to come again
+                self.words = {w: self.words[w] for w in wanted.difference(new)}
             self._learn(sorted(new))
         ids = self.words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
