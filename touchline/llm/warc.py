@@ -96,7 +96,8 @@ def write_archives(
     rows = pages.select("page_id", "url", "html").repartition(files, "page_id")
     rows = rows.join(decided, F.col("page_id") == F.col("_page_id"))
     # The end of a record is the separator that the text writer puts after each row.
-    rows.select(_record(payload, written_at).alias("record")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    records = rows.select(_record(payload, written_at).alias("record")).write.option("lineSep", RECORD_END)
+    records.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 _HEADER_SCHEMA = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
