@@ -18,6 +18,7 @@ and read by Spark's own file sources, so they can lie in any store.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,20 +30,24 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import stored
 
 FILE_TEXT_BYTES = 24 << 20
-WORDS_CACHED = 250_000
-MARK = "|"
+WORDS_CACHED = 400_000
+WORDS_A_CALL = 10_000
 NULL_ID = -(1 << 63)
 FOOTER = 24
 
+# Letters that stay single letters in lower case, then any ASCII signs.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
 _ENCODERS: dict[tuple, "TextEncoder"] = {}
 
 
 class TextEncoder:
     """Encodes texts to the bytes of their token ids.
 
-    With ``words_apart``, for tokenizers that drop white space, each word between
-    spaces and line ends is encoded once and then taken from a cache; other white
-    space stays inside the words and is left to the tokenizer.
+    With ``words_apart``, for tokenizers that drop white space and part letters from
+    signs, each word between spaces and line ends is encoded once and then taken
+    from a cache; other white space stays inside the words and is left to the
+    tokenizer.
     """
 
     def __init__(self, tokenizer_file: str, width: int, words_apart: bool) -> None:
@@ -53,28 +58,37 @@ class TextEncoder:
         self.type = np.dtype(f"<u{width}")
         self.words_apart = words_apart
         self.words: dict[str, bytes] = {}
-        # A sign of one token between words keeps their ids apart in one call.
-        mark_ids = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.mark_id = mark_ids[0] if len(mark_ids) == 1 else None
+        # Whether a token ends a word, where the vocabulary tells.
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if words_apart and suffix:
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _alone(self, texts: list[str]) -> list[bytes]:
         return [
             np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
 
-    def _learn(self, words: list[str]) -> None:
-        if self.mark_id is not None:
-            plain = [w for w in words if MARK not in w]
-            ids = self.tokenizer.encode_batch_fast([f" {MARK} ".join(plain)], add_special_tokens=False)[0].ids
-            ids = np.array(ids, self.type)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            if len(cuts) == len(plain) - 1:
-                size, raw = self.type.itemsize, ids.tobytes()
-                starts = [0, *((cuts + 1) * size).tolist()]
-                ends = [*(cuts * size).tolist(), len(raw)]
-                self.words.update((w, raw[a:b]) for w, a, b in zip(plain, starts, ends))
-                words = [w for w in words if MARK in w]
-        self.words.update(zip(words, self._alone(words)))
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters in one call, cut where a token ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.type)
+        cuts = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.type.itemsize).tolist()
+        if len(cuts) != len(words):
+            return self._alone(words)
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def _learn(self, words: set[str]) -> None:
+        # Letters and the signs after them are encoded apart: both come again in other words.
+        parts = {w: m.groups() for w in words if (m := PLAIN_WORD.fullmatch(w))}
+        letters = {a for a, _ in parts.values()}.difference(self.words)
+        signs = {b for _, b in parts.values()}
+        for new, encode in ((letters, self._together), (words.difference(parts) | signs, self._alone)):
+            new = sorted(new)
+            for at in range(0, len(new), WORDS_A_CALL):
+                call = new[at : at + WORDS_A_CALL]
+                self.words.update(zip(call, encode(call)))
+        self.words.update([(w, self.words[a] + self.words[b]) for w, (a, b) in parts.items() if b])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.words_apart:
@@ -85,7 +99,7 @@ class TextEncoder:
         if new:
             if len(self.words) + len(new) > WORDS_CACHED:  # these texts' words are the likeliest to come again
                 self.words = {w: self.words[w] for w in wanted.difference(new)}
-            self._learn(sorted(new))
+            self._learn(new)
         ids = self.words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
