@@ -26,10 +26,18 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
 
 # 26 bands of 3 minima miss a pair of similarity 0.75 once in a million.
-HASHES, BAND_ROWS, BANDS = 256, 3, 26
+HASHES, BAND_ROWS, BANDS = 768, 3, 26
 LOW_BITS = 4
-# Four standard errors of the estimate from 256 minima.
-ESTIMATE_SLACK = 0.115
+# A quick look at the first minima spares most pairs the estimate from all of them.
+QUICK_HASHES = 256
+
+
+def _slack(hashes: int) -> float:
+    """Four standard errors of an estimate from so many minima, at the least similarity."""
+    chance = 2.0**-LOW_BITS
+    agree = LEAST_SIMILARITY + (1 - LEAST_SIMILARITY) * chance
+    return 4 * (agree * (1 - agree) / hashes) ** 0.5 / (1 - chance)
+
 
 _RNG = np.random.default_rng(20240229)
 _XORS = _RNG.integers(0, 1 << 32, (HASHES, 1), np.uint32)
@@ -55,8 +63,8 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
 def _minima(shingles: np.ndarray) -> np.ndarray:
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(short), 4096):
-        values = short[None, at : at + 4096] ^ _XORS
+    for at in range(0, len(short), 1024):
+        values = short[None, at : at + 1024] ^ _XORS
         values *= _FACTORS
         np.minimum(least, values.min(axis=1), out=least)
     return least
@@ -66,16 +74,17 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = np.arange(0, 64, LOW_BITS, dtype=np.uint64)
     for batch in batches:
         for rows, data, offsets in ta.slices(batch, "text"):
-            sizes, sums, mixes, minima = [], [], [], []
+            sizes, sums, mixes, minima, packed = [], [], [], [], []
             for shingles in _shingles(data, offsets):
                 sizes.append(len(shingles))
                 sums.append(shingles.sum(dtype=np.uint64))
                 mixes.append(ta.mixed(shingles ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64))
-                minima.append(_minima(shingles))
-            minima = np.array(minima, np.uint64).reshape(len(rows), HASHES)
-            low = ta.mixed(minima) & np.uint64((1 << LOW_BITS) - 1)
-            packed = (low.reshape(len(rows), -1, len(places)) << places).sum(axis=2, dtype=np.uint64)
-            bands = minima[:, : BANDS * BAND_ROWS].reshape(len(rows), BANDS, BAND_ROWS)
+                least = _minima(shingles).astype(np.uint64)
+                low = ta.mixed(least) & np.uint64((1 << LOW_BITS) - 1)
+                packed.append((low.reshape(-1, len(places)) << places).sum(axis=1, dtype=np.uint64))
+                minima.append(least[: BANDS * BAND_ROWS].copy())
+            packed = np.array(packed, np.uint64).reshape(len(rows), HASHES * LOW_BITS // 64)
+            bands = np.array(minima, np.uint64).reshape(len(rows), BANDS, BAND_ROWS)
             keys = ta.mixed(bands[:, :, 0] ^ _BAND_SALTS)
             for i in range(1, BAND_ROWS):
                 keys = ta.mixed(keys ^ bands[:, :, i])
@@ -85,20 +94,31 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_sum", "set_mix", "low_bits", "bands"])
 
 
-def estimate(first: Column, second: Column) -> Column:
-    """Similarity of two packed signatures, corrected for values that agree by chance."""
+def _similarity(differ: Column, hashes: int) -> Column:
+    chance = 2.0**-LOW_BITS
+    return ((1 - differ / hashes) - chance) / (1 - chance)
+
+
+def _differing(x: Column) -> Column:
+    """Number of minima that differ, from the exclusive or of two packed integers."""
     ones = sum(1 << i for i in range(0, 64, LOW_BITS))
     ones -= (ones >> 63) << 64
+    for step in (1, 2):  # any differing bit of a value moves into its lowest
+        x = x.bitwiseOR(F.shiftrightunsigned(x, step))
+    return F.bit_count(x.bitwiseAND(F.lit(ones)))
 
-    def differing(x: Column) -> Column:
-        for step in (1, 2):  # any differing bit of a value moves into its lowest
-            x = x.bitwiseOR(F.shiftrightunsigned(x, step))
-        return F.bit_count(x.bitwiseAND(F.lit(ones)))
 
-    parts = HASHES * LOW_BITS // 64
-    differ = sum((differing(first[i].bitwiseXOR(second[i])) for i in range(parts)), F.lit(0))
-    chance = 2.0**-LOW_BITS
-    return ((1 - differ / HASHES) - chance) / (1 - chance)
+def estimate(first: Column, second: Column) -> Column:
+    """Similarity of two packed signatures, corrected for values that agree by chance."""
+    differ = F.aggregate(F.zip_with(first, second, lambda x, y: _differing(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return _similarity(differ, HASHES)
+
+
+def _near_enough(first: Column, second: Column, least: float) -> Column:
+    """Whether two signatures leave room for a similarity of ``least``."""
+    quick = sum((_differing(first[i].bitwiseXOR(second[i])) for i in range(QUICK_HASHES * LOW_BITS // 64)), F.lit(0))
+    quick = _similarity(quick, QUICK_HASHES) >= least - _slack(QUICK_HASHES)
+    return quick & (estimate(first, second) >= least - _slack(HASHES))
 
 
 def _confirm(least: float):
@@ -163,7 +183,7 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("band", "hub")
     banded = stored(banded.join(hubs, "band"), "near-bands")
     low_bits = sets.select(F.col("id").alias("_id"), "low_bits", "bands")
-    near_enough = estimate(F.col("bits_a"), F.col("bits_b")) >= least - ESTIMATE_SLACK
+    near_enough = _near_enough(F.col("bits_a"), F.col("bits_b"), least)
 
     stars = banded.where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     stars = stars.join(low_bits.select(F.col("_id").alias("a"), F.col("low_bits").alias("bits_a")), "a")
