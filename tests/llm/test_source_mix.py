@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.llm.source_mix import mix, mixed_documents
 from touchline.sources.tables import read_table
@@ -49,6 +50,15 @@ def test_made_up_sources(spark):
     assert sorted(map(tuple, mix(frame.repartition(5)).collect()), key=repr) == sorted(map(tuple, rows), key=repr)
 
 
+def test_small_sources_beside_a_large_one(spark):
+    # 16 million words make blocks of over 100 words, which small sources don't fill.
+    large = spark.range(16).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("w "), 1_000_000).alias("text"))
+    small = [(100, "b", "x " * 10), (101, "c", "x " * 130), (102, "d", "x " * 70), (103, "d", "x " * 200), (104, "e", "x"), (105, "f", "x " * 900)]
+    docs = large.union(spark.createDataFrame(small, large.schema)).union(large.selectExpr("doc_id + 200", "'g'", "substr(text, 1, 400000)"))
+    check(mix(docs).collect(), 1)
+    assert mixed_documents(docs).where("doc_id between 100 and 199").count() == 3 * len(small)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix(empty).count() == 0

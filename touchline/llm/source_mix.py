@@ -2,9 +2,10 @@
 
 Points of the golden-ratio sequence fall on the cumulated target shares and so
 deal every run of slots to the sources almost exactly in proportion. Each
-source's documents, in a shuffled order, are laid end to end and cut into blocks
-of equal size; a source's k-th slot takes its k-th block, starting again when
-they run out. Only built-in functions run on the executors.
+source's documents, in a shuffled order, are laid end to end, again and again,
+and cut into blocks of equal size; a source's k-th slot takes its k-th block. A
+last block of its own size brings each source to its target, however small it is
+beside the others. Only built-in functions run on the executors.
 """
 
 from __future__ import annotations
@@ -84,11 +85,12 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats:
     )
 
 
-def schedule(sources: DataFrame, slots: int, block: int, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mix in order: ``slot``, ``rank`` of the source, ``round`` and ``block``.
+def schedule(sources: DataFrame, slots: int, block: int) -> DataFrame:
+    """The mix in order: ``slot``, ``rank`` of the source, ``begin`` and ``words``.
 
-    Round r takes a source's blocks for the r-th time. Slots beyond the last
-    allowed round stay unused.
+    ``begin`` counts from the start of the source's text, which repeats without
+    end. A source's blocks follow each other and end at its target, to the nearest
+    word. What the slots leave missing there comes after them as one more block.
     """
     spark = sources.sparkSession
     leap, rest = F.floor(F.col("id") / (1 << 20)), F.col("id") % (1 << 20)
@@ -97,9 +99,10 @@ def schedule(sources: DataFrame, slots: int, block: int, max_repeats: int = MAX_
     points = points.withColumn("bin", F.floor(F.col("point") * SHARE_BINS))
     # Equi-join on a bin of the unit interval; the bounds then single out the source.
     last = F.greatest("high", "low")
+    goal = F.round("target").cast("bigint").alias("goal")
     shares = sources.where(F.col("target") > 0).select(
         "rank",
-        F.ceil(F.col("source_size") / block).alias("blocks"),
+        goal,
         "low",
         F.when(F.col("high") > 1 - 1e-12, 2.0).otherwise(F.col("high")).alias("high"),
         F.explode(F.sequence(F.floor(F.col("low") * SHARE_BINS), F.floor(last * SHARE_BINS))).alias("share_bin"),
@@ -107,11 +110,14 @@ def schedule(sources: DataFrame, slots: int, block: int, max_repeats: int = MAX_
     dealt = points.join(
         shares,
         (F.col("bin") == F.col("share_bin")) & (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")),
-    ).select("slot", "rank", "blocks", F.floor(F.col("slot") / 65536).alias("chunk"), F.lit(1).alias("one"))
-    turn = running_total(dealt, "rank", "chunk", ["slot"], "one", "turn")
-    return turn.select(
-        "slot", "rank", F.floor(F.col("turn") / F.col("blocks")).alias("round"), (F.col("turn") % F.col("blocks")).alias("block")
-    ).where(F.col("round") < max_repeats)
+    ).select("slot", "rank", "goal", F.floor(F.col("slot") / 65536).alias("chunk"), F.lit(block).cast("bigint").alias("block"))
+    blocks = running_total(dealt, "rank", "chunk", ["slot"], "block", "begin").where(F.col("begin") < F.col("goal"))
+    blocks = stored(blocks.select("slot", "rank", "begin", F.least("block", F.col("goal") - F.col("begin")).alias("words")), "mix-blocks")
+
+    reached = blocks.groupBy("rank").agg(F.sum("words").alias("reached"))
+    missing = sources.select("rank", goal).join(reached, "rank", "left").withColumn("begin", F.coalesce("reached", F.lit(0)))
+    missing = missing.where(F.col("begin") < F.col("goal"))
+    return blocks.unionByName(missing.select((F.col("rank") + (slots - 1)).alias("slot"), "rank", "begin", (F.col("goal") - F.col("begin")).alias("words")))
 
 
 def mix(
@@ -125,7 +131,8 @@ def mix(
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (its
     source's) and ``taken`` for every row of ``docs``: the words that the
     scheduled blocks take from it, repeats counted, at most ``max_repeats``
-    times its size. The block size falls below ``block_words`` where a mix would
+    times its size. Each source's add up to its target, to the nearest word, at
+    every table size. The block size falls below ``block_words`` where a mix would
     else have fewer than ``LEAST_SLOTS`` blocks. Equal input gives equal output.
     Null and empty texts have size 0 and are taken 0 times; a null source is a
     source; repeated rows are separate documents; an empty table gives no rows.
@@ -135,13 +142,7 @@ def mix(
     block = max(1, min(block_words, -(-total // LEAST_SLOTS)))
     sources = stored(targets(sizes, weights, max_repeats), "mix-sources")
 
-    uses = schedule(sources, -(-total // block), block, max_repeats).groupBy("rank", "block").agg(F.count("*").alias("uses"))
-    uses = uses.join(sources.select("rank", "source_size"), "rank").withColumn(
-        "words", F.col("uses") * F.least(F.lit(block), F.col("source_size") - F.col("block") * block)
-    )
-    uses = uses.withColumn("chunk", F.floor(F.col("block") / 65536))
-    uses = stored(running_total(uses, "rank", "chunk", ["block"], "words", "taken_before"), "mix-blocks")
-    taken = uses.groupBy("rank").agg(F.sum("words").alias("source_taken"))
+    taken = schedule(sources, -(-total // block), block).groupBy("rank").agg(F.sum("words").alias("source_taken"))
     sources = sources.join(taken, "rank", "left").select(
         F.col("source").alias("_source"), "rank", "source_size", "target", F.coalesce("source_taken", F.lit(0)).alias("source_taken")
     )
@@ -150,27 +151,19 @@ def mix(
     placed = placed.withColumn("order", F.xxhash64(F.lit(ORDER_SEED), "doc_id"))
     placed = placed.withColumn("part", F.shiftrightunsigned("order", 52))
     placed = running_total(placed, "rank", "part", ["order", "doc_id", "size"], "size", "start")
-    placed = _taken_before(placed, uses, F.col("start"), block, "from_start")
-    placed = _taken_before(placed, uses, F.col("start") + F.col("size"), block, "to_end")
-    return placed.select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("to_end") - F.col("from_start")).cast("bigint").alias("taken")
-    )
+    taken = _taken_before(F.col("start") + F.col("size")) - _taken_before(F.col("start"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
-def _taken_before(rows: DataFrame, uses: DataFrame, at: Column, block: int, name: str) -> DataFrame:
-    """Add the words that the mix takes from a source's text before position ``at``.
+def _taken_before(at: Column) -> Column:
+    """Words that the mix takes from a source's text before position ``at``.
 
-    A source's slots take its blocks in order, so those without a slot come last,
-    and all that the mix takes lies before them.
+    Its blocks follow each other, so they cover the text some whole times and
+    then its beginning once more.
     """
-    found = uses.select(
-        F.col("rank").alias("_rank"), F.col("block").alias("_block"), F.col("uses").alias("_uses"), F.col("taken_before").alias("_before")
-    )
-    joined = rows.withColumn("_at", at).join(
-        found, (F.col("rank") == F.col("_rank")) & (F.floor(F.col("_at") / block) == F.col("_block")), "left"
-    )
-    inside = F.col("_before") + F.col("_uses") * (F.col("_at") % block)
-    return joined.withColumn(name, F.coalesce(inside, F.col("source_taken"))).drop("_rank", "_block", "_uses", "_before", "_at")
+    size = F.greatest("source_size", F.lit(1))
+    over = F.col("source_taken") % size
+    return (F.col("source_taken") - over) / size * at + F.least(at, over)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
