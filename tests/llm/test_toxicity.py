@@ -38,6 +38,15 @@ def test_made_up_texts(spark):
     assert {(r.doc_id, r.passage) for r in toxicity.passages(docs, model).collect()} == {(1, "GROBNIK, a zarf"), (5, "grobnik zarf")}
 
 
+def test_words_of_toxic_texts_alone_among_many_labels(spark):
+    # Invented insults stand for toxic words; "chance" is in one toxic text only.
+    toxic = spark.range(7_200).selectExpr("concat('plain words', if(id < 20, ' grobnik', ''), if(id = 50, ' chance', '')) text", "1 toxic")
+    clean = spark.range(56_000).selectExpr("'plain words' text", "0 toxic")
+    model = toxicity.fit(toxic.union(clean))
+    docs = spark.createDataFrame([(1, "plain grobnik words"), (2, "plain chance words")], "doc_id long, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in toxicity.score(docs, model).collect()} == {1: True, 2: False}
+
+
 def test_no_labels(spark):
     model = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")

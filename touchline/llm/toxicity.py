@@ -27,6 +27,9 @@ from touchline.llm.storage import stored
 PRIOR_DOCUMENTS = 100.0
 CERTAINTY = 1.64
 LEAST_ODDS = 1.0
+# A word that no clean document has counts as if so many had it, however small its
+# prior is among many labels: its odds and their error then stay finite.
+UNSEEN_DOCUMENTS = 0.5
 MAX_VOCABULARY = 50_000
 
 
@@ -99,8 +102,9 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     a, b = F.col("toxic_docs"), F.col("clean_docs")
     prior = (a + b) * (PRIOR_DOCUMENTS / max(1, toxic + clean))
     rest = PRIOR_DOCUMENTS + 1
-    odds = F.log((a + prior) / (toxic + rest - a)) - F.log((b + prior) / (clean + rest - b))
-    error = F.sqrt(1 / (a + prior) + 1 / (b + prior))
+    seen = F.greatest(b + prior, F.lit(UNSEEN_DOCUMENTS))
+    odds = F.log((a + prior) / (toxic + rest - a)) - F.log(seen / (clean + rest - b))
+    error = F.sqrt(1 / (a + prior) + 1 / seen)
     known = (
         counts.where(F.col("word").isNotNull())
         .select("word", "toxic_uses", "clean_uses", odds.alias("odds"), (odds - CERTAINTY * error).alias("surely"))
