@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from touchline.llm.repeated_bytes import remove_repeated_bytes
+from touchline.llm.repeated_bytes import _phrases, remove_repeated_bytes
 from touchline.sources.tables import read_table
 
 
@@ -43,6 +44,22 @@ def test_made_up_texts(spark, window, block_bytes):
     check(spark, docs, window, block_bytes)
 
 
+def test_common_string_among_differing_texts(spark):
+    rng = random.Random(1)
+    own = lambda: "".join(rng.choice("abcdefgh") for _ in range(40))
+    docs = [(i, own() + " the very same notice stands in every one of these texts " + own()) for i in range(2000)]
+    check(spark, docs, 50, 20_000)
+
+    # No bucket gets a large part of the windows, as it does if no trigger counts as large.
+    texts = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("doc_id % 10 block", "*")
+    largest = []
+    for most in (600, 1 << 40):
+        _, phrases = _phrases(texts, 50, 5, most)
+        sizes = phrases.groupBy("bucket").agg(F.sum(F.octet_length("documents"))).collect()
+        largest.append(max(r[1] for r in sizes) / sum(r[1] for r in sizes))
+    assert largest[0] < 0.25 < largest[1]
+
+
 def test_empty_table(spark):
     check(spark, [], 50, 1 << 20)
 

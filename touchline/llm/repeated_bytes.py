@@ -8,7 +8,10 @@ common order by their first ``window`` bytes, show for every window the smallest
 document that has it; the parse carries that back to all of its places.
 
 Documents are dealt to blocks of a bounded size, and triggers to buckets; what
-blocks and buckets tell each other is packed into one row for each pair.
+blocks and buckets tell each other is packed into one row for each pair. Where a
+common string meets differing texts, its trigger has a phrase for nearly every
+document. Windows of such large triggers are dealt by their own hash instead, each
+once for a block, so that no task has to hold all phrases of a trigger.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,13 @@ GRAM_BYTES = 24
 BLOCK_BYTES = 6 << 20
 # Bits of a trigger that are compared before the texts are; the bucket's come on top.
 TRIGGER_BITS = 40
+# A trigger is large if it has more windows than this part of a block's bytes.
+LARGE_SHARE = 32
+
+# What a block is told: triggers that documents share, the large ones of them, and
+# which windows an earlier document has.
+SHARED, LARGE, ANSWER = range(3)
+TOLD = "block bigint, bucket bigint, kind int, content binary"
 
 
 def _packed(triggers: np.ndarray) -> bytes:
@@ -39,12 +50,25 @@ def _unpacked(content: bytes) -> np.ndarray:
     return wide.view("<u8").ravel().astype(np.uint64)
 
 
+def _runs(keys: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each run of equal keys: the key, its first place and the place after its last."""
+    cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    return list(zip(keys[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(keys)]))
+
+
+def _told(bucket: int, kind: int, blocks: list[int], contents: list[bytes]) -> pa.Table:
+    n = len(blocks)
+    columns = [pa.array(blocks, pa.int64()), pa.array([bucket] * n, pa.int64()), pa.array([kind] * n, pa.int32()), pa.array(contents, pa.binary())]
+    return pa.table(columns, ["block", "bucket", "kind", "content"])
+
+
 class _Block:
     """The phrases of one block's documents, in order of document id."""
 
     def __init__(self, texts: pa.Table, window: int, bits: int, shared: np.ndarray | None = None) -> None:
         self.rows = texts.select(["doc_id", "text"]).sort_by("doc_id").combine_chunks()
-        self.window = window
+        self.ids = self.rows.column("doc_id").fill_null(0).to_numpy()
+        self.window, self.bits = window, bits
         k = min(GRAM_BYTES, window)
         found, documents = [], 0
         self.parts = []
@@ -83,9 +107,38 @@ class _Block:
             new[1:] |= key[order][1:] != key[order][:-1]
         return order, np.flatnonzero(new)
 
+    def windows(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct window hashes of the phrases in order, and the first document of each.
+
+        Also returns, for every window of every phrase, its place among them and
+        its own document.
+        """
+        count = self.count[phrases]
+        of = np.repeat(np.arange(len(phrases)), count)
+        at = self.begin[phrases][of] + np.arange(len(of)) - (np.cumsum(count) - count)[of]
+        part, document = self.part[phrases][of], self.ids[self.document[phrases]][of]
+        hashes = np.zeros(len(of), np.uint64)
+        for i in np.unique(part).tolist():
+            here = part == i
+            hashes[here] = ta.rolling(ta.byte_values(self.parts[i][1]), self.window)[at[here]]
+        order = np.lexsort((document, hashes))
+        new = np.ones(len(order), bool)
+        new[1:] = hashes[order][1:] != hashes[order][:-1]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(new) - 1
+        return hashes[order][new], document[order][new], place, document
+
+    def hash_buckets(self, hashes: np.ndarray) -> np.ndarray:
+        """Buckets of sorted window hashes; they come after those of the triggers."""
+        return (hashes >> np.uint64(64 - max(1, self.bits - 2))).astype(np.int64) + (1 << self.bits)
+
 
 def _triggers(window: int, bits: int):
-    """Each bucket's distinct triggers in a block, and whether several documents have them."""
+    """Each bucket's distinct triggers in a block, with a byte for each.
+
+    Its highest bit says whether several documents have the trigger, the others
+    give the bit length of its number of windows.
+    """
 
     def find(key: tuple, texts: pa.Table) -> pa.Table:
         block = _Block(texts, window, bits)
@@ -94,56 +147,74 @@ def _triggers(window: int, bits: int):
         heads = np.flatnonzero(np.r_[True, trigger[1:] != trigger[:-1]]) if len(order) else order
         last = np.r_[heads[1:], len(order)] - 1 if len(order) else order
         several, trigger = document[heads] != document[last], trigger[heads]
-        bucket = (trigger >> np.uint64(TRIGGER_BITS)).astype(np.int64)
-        cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else bucket
-        spans = list(zip(cuts, np.r_[cuts[1:], len(bucket)]))
+        windows = np.add.reduceat(block.count[order], heads) if len(order) else order
+        sizes = (np.frexp(windows)[1] + 128 * several).astype(np.uint8)
+        spans = _runs((trigger >> np.uint64(TRIGGER_BITS)).astype(np.int64))
         columns = [
-            pa.array([int(bucket[a]) for a, _ in spans], pa.int64()),
+            pa.array([bucket for bucket, _, _ in spans], pa.int64()),
             pa.array([key[0].as_py()] * len(spans), pa.int64()),
-            pa.array([_packed(trigger[a:b]) for a, b in spans], pa.binary()),
-            pa.array([np.packbits(several[a:b]).tobytes() for a, b in spans], pa.binary()),
+            pa.array([_packed(trigger[a:b]) for _, a, b in spans], pa.binary()),
+            pa.array([sizes[a:b].tobytes() for _, a, b in spans], pa.binary()),
         ]
-        return pa.table(columns, ["bucket", "block", "triggers", "several"])
+        return pa.table(columns, ["bucket", "block", "triggers", "sizes"])
 
     return find
 
 
-def _shared(key: tuple, rows: pa.Table) -> pa.Table:
-    """For each block, those of its triggers that more than one document has."""
-    triggers = [_unpacked(t) for t in rows.column("triggers").to_pylist()]
-    several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(t)) for s, t in zip(rows.column("several").to_pylist(), triggers)]
-    every = np.sort(np.concatenate(triggers))
-    common = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *(t[s == 1] for t, s in zip(triggers, several))]))
-    told = [_packed(t[np.isin(t, common, assume_unique=True)]) for t in triggers]
-    return pa.table([rows.column("block"), pa.array([key[0].as_py()] * len(told), pa.int64()), pa.array(told, pa.binary())], ["block", "bucket", "content"])
+def _shared(most: int):
+    """For each block, those of its triggers that several documents have, and which are large."""
+
+    def find(key: tuple, rows: pa.Table) -> pa.Table:
+        bucket, blocks = key[0].as_py(), rows.column("block").to_pylist()
+        triggers = [_unpacked(t) for t in rows.column("triggers").to_pylist()]
+        sizes = np.frombuffer(b"".join(rows.column("sizes").to_pylist()), np.uint8)
+        every, place = np.unique(np.concatenate(triggers), return_inverse=True)
+        common = np.bincount(place, 1 + (sizes >> 7)) > 1
+        large = common & (np.bincount(place, np.exp2((sizes & 127) - 1.0)) > most)
+        ends = np.cumsum([len(t) for t in triggers])[:-1]
+        told = [_told(bucket, SHARED, blocks, [_packed(t[c]) for t, c in zip(triggers, np.split(common[place], ends))])]
+        if large.any():
+            found = [(block, _packed(t[c])) for block, t, c in zip(blocks, triggers, np.split(large[place], ends)) if c.any()]
+            told.append(_told(bucket, LARGE, *map(list, zip(*found))))
+        return pa.concat_tables(told)
+
+    return find
 
 
-def _known(rows: pa.Table) -> np.ndarray:
-    """Whole triggers from what the buckets told a block."""
+def _known(rows: pa.Table, kind: int) -> np.ndarray:
+    """Whole triggers of a kind from what the buckets told a block."""
+    rows = rows.filter(pc.equal(rows.column("kind"), kind))
     parts = [_unpacked(c) | np.uint64(b << TRIGGER_BITS) for b, c in zip(rows.column("bucket").to_pylist(), rows.column("content").to_pylist())]
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
 def _dictionaries(window: int, bits: int):
-    """The distinct phrases of a block by bucket, each with its first document."""
+    """The distinct phrases of a block by bucket, each with its first document.
+
+    Of large triggers, the distinct windows' hashes stand in place of phrases and
+    have no counts.
+    """
 
     def collect(key: tuple, texts: pa.Table, shared: pa.Table) -> pa.Table:
-        block = _Block(texts, window, bits, _known(shared))
-        ids = block.rows.column("doc_id").to_numpy()
+        block = _Block(texts, window, bits, _known(shared, SHARED))
         order, heads = block.dictionary()
         first = order[heads]
-        bucket = block.bucket[first]
-        cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(first) else first
-        out = []
-        for a, b in zip(cuts, np.r_[cuts[1:], len(first)]):
+        large = np.isin(block.trigger[first], _known(shared, LARGE))
+        hashes, least, _, _ = block.windows(first[large])
+        out = [
+            (bucket, key[0].as_py(), hashes[a:b].astype("<u8").tobytes(), None, least[a:b].astype("<i8").tobytes())
+            for bucket, a, b in _runs(block.hash_buckets(hashes))
+        ]
+        first = first[~large]
+        for bucket, a, b in _runs(block.bucket[first]):
             some = first[a:b]
             text = b"".join(
                 block.parts[p][1][s:e].tobytes()
                 for p, s, e in zip(block.part[some].tolist(), block.begin[some].tolist(), (block.begin[some] + block.count[some] + window - 1).tolist())
             )
-            documents = ids[block.document[some]].astype("<i8").tobytes()
+            documents = block.ids[block.document[some]].astype("<i8").tobytes()
             text = pa.compress(text, "zstd", asbytes=True)
-            out.append((int(bucket[a]), key[0].as_py(), text, block.count[some].astype("<i4").tobytes(), documents))
+            out.append((bucket, key[0].as_py(), text, block.count[some].astype("<i4").tobytes(), documents))
         names = ["bucket", "block", "phrases", "counts", "documents"]
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         return pa.table([pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)], names)
@@ -157,6 +228,10 @@ def _compare(window: int):
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         suffixes, documents = [], []
         for text, counts, first in zip(*(rows.column(c).to_pylist() for c in ("phrases", "counts", "documents"))):
+            if counts is None:
+                suffixes.append(np.frombuffer(text, "<u8"))
+                documents.append(np.frombuffer(first, "<i8"))
+                continue
             counts = np.frombuffer(counts, "<i4").astype(np.int64)
             ends = np.cumsum(counts + window - 1)
             at, of = ta.window_starts(np.concatenate(([0], ends)), window)
@@ -171,7 +246,7 @@ def _compare(window: int):
         earlier = np.empty(len(order), bool)
         earlier[order] = least < document[order]
         told = [np.packbits(earlier[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        return pa.table([rows.column("block"), pa.array([key[0].as_py()] * len(told), pa.int64()), pa.array(told, pa.binary())], ["block", "bucket", "content"])
+        return _told(key[0].as_py(), ANSWER, rows.column("block").to_pylist(), told)
 
     return compare
 
@@ -180,19 +255,23 @@ def _cut(window: int, bits: int, digest: bool):
     """Carry the buckets' answers back to the parse and cut the texts."""
 
     def cut(key: tuple, texts: pa.Table, told: pa.Table) -> pa.Table:
-        answers = told.column("answer").to_numpy().astype(bool)
-        block = _Block(texts, window, bits, _known(told.filter(pa.array(~answers))))
+        block = _Block(texts, window, bits, _known(told, SHARED))
         order, heads = block.dictionary()
-        verdicts = dict(zip(*(told.filter(pa.array(answers)).column(c).to_pylist() for c in ("bucket", "content"))))
+        answers = told.filter(pc.equal(told.column("kind"), ANSWER))
+        verdicts = dict(zip(*(answers.column(c).to_pylist() for c in ("bucket", "content"))))
+
+        def earlier(buckets: np.ndarray) -> np.ndarray:
+            bits_of = [np.unpackbits(np.frombuffer(verdicts[bucket], np.uint8), count=b - a) for bucket, a, b in _runs(buckets)]
+            return np.concatenate(bits_of).astype(bool) if bits_of else np.zeros(0, bool)
+
         first = order[heads]
-        counts, bucket = block.count[first], block.bucket[first]
-        cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(first) else first
-        earlier = [
-            np.unpackbits(np.frombuffer(verdicts[int(bucket[a])], np.uint8), count=int(counts[a:b].sum()))
-            for a, b in zip(cuts, np.r_[cuts[1:], len(first)])
-        ]
+        counts = block.count[first]
+        large = np.isin(block.trigger[first], _known(told, LARGE))
+        hashes, least, place, document = block.windows(first[large])
         # Runs of repeated windows within each distinct phrase.
-        flags = np.concatenate(earlier).astype(bool) if earlier else np.zeros(0, bool)
+        flags = np.zeros(counts.sum(), bool)
+        flags[np.repeat(~large, counts)] = earlier(np.repeat(block.bucket[first[~large]], counts[~large]))
+        flags[np.repeat(large, counts)] = earlier(block.hash_buckets(hashes))[place] | (least[place] < document)
         starts = np.cumsum(counts) - counts
         of = np.repeat(np.arange(len(first)), counts)
         begins = flags.copy()
@@ -234,6 +313,17 @@ def _cut(window: int, bits: int, digest: bool):
     return cut
 
 
+def _phrases(texts: DataFrame, window: int, bits: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """What blocks are told of their triggers, and the phrases to compare in each bucket.
+
+    Triggers of more than about ``most`` windows are large.
+    """
+    triggers = texts.groupBy("block").applyInArrow(_triggers(window, bits), "bucket bigint, block bigint, triggers binary, sizes binary")
+    shared = triggers.groupBy("bucket").applyInArrow(_shared(most), TOLD)
+    phrases = texts.groupBy("block").cogroup(shared.groupBy("block"))
+    return shared, phrases.applyInArrow(_dictionaries(window, bits), "bucket bigint, block bigint, phrases binary, counts binary, documents binary")
+
+
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, digest: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut every byte covered by a ``window``-byte string that an earlier document also has.
 
@@ -252,15 +342,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, digest: b
     bits = min(64 - TRIGGER_BITS, (2 * blocks - 1).bit_length())
     texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
 
-    triggers = texts.groupBy("block").applyInArrow(_triggers(window, bits), "bucket bigint, block bigint, triggers binary, several binary")
-    told = "block bigint, bucket bigint, content binary"
-    shared = triggers.groupBy("bucket").applyInArrow(_shared, told)
-    phrases = texts.groupBy("block").cogroup(shared.groupBy("block"))
-    phrases = phrases.applyInArrow(_dictionaries(window, bits), "bucket bigint, block bigint, phrases binary, counts binary, documents binary")
-    answers = phrases.groupBy("bucket").applyInArrow(_compare(window), told)
-    both = shared.withColumn("answer", F.lit(0)).unionByName(answers.withColumn("answer", F.lit(1)))
+    shared, phrases = _phrases(texts, window, bits, block_bytes // LARGE_SHARE)
+    told = shared.unionByName(phrases.groupBy("bucket").applyInArrow(_compare(window), TOLD))
     schema = docs.select("doc_id").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
-    cut = texts.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(_cut(window, bits, digest), schema.add("kept", "binary"))
+    cut = texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(_cut(window, bits, digest), schema.add("kept", "binary"))
     return cut.withColumn("kept", F.col("kept").cast("string")) if digest else cut
