@@ -3,9 +3,9 @@
 A rolling hash over the text triggers at the smallest k-gram of every window, and
 windows with the same trigger make up a phrase. Equal phrases of a block of
 documents enter its dictionary once, and only phrases whose trigger other
-documents share are looked at at all. The dictionaries' suffixes, brought into a
-common order by their first ``window`` bytes, show for every window the smallest
-document that has it; the parse carries that back to all of its places.
+documents share are looked at at all. Sorted hashes of the dictionaries' windows
+show for every window the smallest document that has it; the parse carries that
+back to all of its places.
 
 Documents are dealt to blocks of a bounded size, and triggers to buckets; what
 blocks and buckets tell each other is packed into one row for each pair. Where a
