@@ -115,6 +115,24 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * inverses[starts] + lengths)
 
 
+class Recurrences:
+    """Tells in constant time whether two runs of the given values are equal."""
+
+    def __init__(self, values: np.ndarray):
+        self.powers, self.inverses = _powers(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.powers[:-1], out=self.sums[1:])
+
+    def windows(self, width: int) -> np.ndarray:
+        """A hash of each run of ``width`` values."""
+        count = max(len(self.sums) - width, 0)
+        return (self.sums[width:] - self.sums[:count]) * self.inverses[:count]
+
+    def same(self, left: np.ndarray, right: np.ndarray, width: np.ndarray) -> np.ndarray:
+        """Whether the ``width`` values from ``left`` and from ``right`` on are equal; ``left`` comes first."""
+        return (self.sums[left + width] - self.sums[left]) * self.powers[right - left] == self.sums[right + width] - self.sums[right]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of the bytes in each span."""
     return run_hashes(_BYTE_VALUES[data], starts, ends)
@@ -193,3 +211,20 @@ def listed(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     elements = column.flatten()
     fields = {f.name: elements.field(i).to_numpy(zero_copy_only=False) for i, f in enumerate(elements.type)}
     return np.repeat(np.arange(len(lengths)), lengths), fields
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, kept: np.ndarray) -> list[bytes]:
+    """The words of each document that ``kept`` marks, joined by single spaces."""
+    kept = np.flatnonzero(kept)
+    of = np.searchsorted(firsts, kept, side="right")
+    last = np.ones(len(kept), bool)
+    last[:-1] = of[1:] != of[:-1]
+    # Each word but a document's last takes the byte after it along, as its space.
+    spaced = np.append(data, np.uint8(0x20))
+    spaced[ends[kept[~last]]] = 0x20
+    lengths = ends[kept] - starts[kept] + ~last
+    bounds = np.concatenate(([0], np.cumsum(lengths)))
+    taken = np.repeat(starts[kept] - bounds[:-1], lengths) + np.arange(bounds[-1])
+    text = spaced[taken].tobytes()
+    cuts = bounds[np.searchsorted(kept, firsts)].tolist()
+    return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
