@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, near_duplicates, repeated_bytes, repeated_passages, similar_vectors, source_mix, token_files, toxicity, url_rules, warc
+from touchline.llm import decontamination, lexical_search, near_duplicates, repeated_bytes, repeated_passages, similar_vectors, source_mix, token_files, toxicity, url_rules, warc
 from touchline.session import run_dir
 from touchline.sources.tables import read_table
 
@@ -104,3 +104,8 @@ def run_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Cut strings of 50 bytes or more that an earlier document also has."""
     cut = repeated_bytes.remove_repeated_bytes(read_table(spark, root, "documents"), digest=True)
     return cut.withColumnRenamed("kept", "kept_sha256")
+
+
+def run_lexical_search(spark: SparkSession, root: str) -> DataFrame:
+    """Rank all documents for every benchmark item and return the best 20 of each."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
