@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, lexical_search, near_duplicates, repeated_bytes, repeated_passages, similar_vectors, source_mix, token_files, toxicity, url_rules, warc
+from touchline.llm import decontamination, lexical_search, main_text, near_duplicates, repeated_bytes, repeated_passages, similar_vectors, source_mix, token_files, toxicity, url_rules, warc
 from touchline.session import run_dir
 from touchline.sources.tables import read_table
 
@@ -109,3 +109,9 @@ def run_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def run_lexical_search(spark: SparkSession, root: str) -> DataFrame:
     """Rank all documents for every benchmark item and return the best 20 of each."""
     return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def run_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page, without the furniture of its site."""
+    texts = main_text.main_texts(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
