@@ -9,7 +9,9 @@ for its shuffle layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -244,44 +246,72 @@ def repoll_changes(polls: DataFrame) -> DataFrame:
     )
 
 
-def delta_records(polls: DataFrame) -> DataFrame:
-    """Each kept poll as a minute record of deltas, nested as in the feed.
+def minute_records(polls: DataFrame) -> DataFrame:
+    """Each kept poll as a minute record with filled values and changes.
 
-    Columns: fixture_id, minute and statistics (sides in order, each with its
-    team and ``{type, value}`` entries in polled order, value the integer
-    delta). Empty and failed polls give an empty array.
+    Columns: fixture_id, minute, status and ``sides``, in order, each with its
+    ``side`` (0 home, 1 away), ``team`` and ``entries`` (pos, stat, raw_value,
+    value, delta) in polled order. Every kept poll has a record: polls without
+    sides have none here, and sides without statistics have no entries.
     """
     kept = P.by_fixture(P.latest(polls))
-    deltas = P.with_deltas(P.long_stats(P.populated(kept)))
-    sides = deltas.groupBy("fixture_id", "minute", "side").agg(
-        F.first("team").alias("team"),
-        F.sort_array(F.collect_list(F.struct("pos", "stat", "delta"))).alias("entries"),
-    )
-    records = sides.groupBy("fixture_id", "minute").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    F.col("side"),
-                    F.col("team"),
-                    F.transform(
-                        "entries", lambda e: F.struct(e["stat"].alias("type"), e["delta"].alias("value"))
-                    ).alias("statistics"),
-                )
-            )
-        ).alias("sides")
+    sides = kept.select("fixture_id", "minute", "status", F.posexplode_outer("response").alias("side", "s"))
+    sides = sides.filter(F.col("side").isNull() | (F.col("side") < 2))
+    entries = sides.select(
+        "fixture_id",
+        "minute",
+        "status",
+        "side",
+        F.col("s.team").alias("team"),
+        F.col("s.statistics").alias("all"),
+        F.posexplode_outer("s.statistics").alias("pos", "e"),
     )
-    populated = records.select(
+    listed = S.is_last_of_type(F.col("all"), F.col("pos"), F.col("e.type"))
+    stats = entries.select(
         "fixture_id",
         "minute",
-        F.transform("sides", lambda s: F.struct(s["team"].alias("team"), s["statistics"].alias("statistics"))).alias(
-            "statistics"
-        ),
+        "status",
+        "side",
+        "team",
+        F.when(listed, F.col("pos")).alias("pos"),
+        F.when(listed, F.col("e.type")).alias("stat"),
+        F.col("e.value").alias("raw_value"),
+        S.stat_number(F.col("e.value")).alias("value"),
     )
-    empty_type = "array<struct<team:struct<id:bigint,name:string,logo:string>,statistics:array<struct<type:string,value:bigint>>>>"
-    empties = kept.filter(F.col("status") != P.POPULATED).select(
-        "fixture_id", "minute", F.array().cast(empty_type).alias("statistics")
+    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "stat", "raw_value", "value", "delta"))
+    by_side = P.with_deltas(stats).groupBy("fixture_id", "minute", "status", "side").agg(
+        F.first("team").alias("team"), F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    side = F.when(F.col("side").isNotNull(), F.struct("side", "team", "entries"))
+    return by_side.groupBy("fixture_id", "minute", "status").agg(F.sort_array(F.collect_list(side)).alias("sides"))
+
+
+def as_series(records: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
+    """Minute records nested as in the feed, ``value`` giving each entry's value."""
+    statistics = F.transform(
+        "sides",
+        lambda s: F.struct(
+            s["team"].alias("team"),
+            F.transform(s["entries"], lambda e: F.struct(e["stat"].alias("type"), value(e).alias("value"))).alias("statistics"),
+        ),
     )
-    return populated.unionByName(empties)
+    return records.select("fixture_id", "minute", statistics.alias("statistics"))
+
+
+def filled_value(entry: Column) -> Column:
+    """An entry's text as polled, null or empty text being ``0``, or ``0%`` for percentages."""
+    zero = F.when(entry["stat"].isin(*schemas.PERCENT_STATS), F.lit("0%")).otherwise(F.lit("0"))
+    return F.coalesce(F.nullif(entry["raw_value"], F.lit("")), zero)
+
+
+def delta_records(polls: DataFrame) -> DataFrame:
+    """Each kept poll as a minute record of deltas, nested as in the feed.
+
+    Columns: fixture_id, minute and statistics (sides in order, each with its
+    team and ``{type, value}`` entries in polled order, value the integer
+    delta). Empty and failed polls give an empty array.
+    """
+    return as_series(minute_records(polls), lambda e: e["delta"])
 
 
 def delta_messages(polls: DataFrame, timestamp: F.Column | None = None) -> DataFrame:
@@ -355,38 +385,31 @@ def run_prepare_deltas(spark: SparkSession, root: str, out: str | None = None) -
     """Write the delta table, and the filled and delta series as JSON records.
 
     The series hold one record per match and minute, empty records kept,
-    each match's records together and in minute order.
+    each match's records together and in minute order. The polls are read and
+    shuffled once, into ``out/records``; all three outputs come from there.
     """
     out = out or run_dir(spark, "prepare_deltas")
-    polls = tables.polls(spark, root)
-    prepare_deltas(polls).write.mode("errorifexists").parquet(f"{out}/stats")
-    for name, series in (("filled", filled_series(polls)), ("deltas", delta_records(polls))):
-        ordered = series.repartition("fixture_id").sortWithinPartitions("fixture_id", "minute")
-        ordered.write.mode("errorifexists").json(f"{out}/{name}")
+    records = minute_records(tables.polls(spark, root)).sortWithinPartitions("fixture_id", "minute")
+    records.write.mode("errorifexists").parquet(f"{out}/records")
+    records = spark.read.schema(records.schema).parquet(f"{out}/records")
+    stats = records.select("fixture_id", "minute", F.inline("sides")).select("fixture_id", "minute", "side", F.inline("entries"))
+    stats.select(*LONG_COLUMNS).write.mode("errorifexists").parquet(f"{out}/stats")
+    for name, value in (("filled", filled_value), ("deltas", lambda e: e["delta"])):
+        as_series(records, value).write.mode("errorifexists").json(f"{out}/{name}")
     return spark.read.parquet(f"{out}/stats")
 
 
-def filled_series(polls: DataFrame) -> DataFrame:
-    """Kept polls as minute records with nulls filled (``0``, or ``0%`` for percentages)."""
-    latest = P.latest(polls)
-    pct = F.array(*[F.lit(n) for n in schemas.PERCENT_STATS])
-    filled = F.transform(
-        "response",
-        lambda s: F.struct(
-            s["team"].alias("team"),
-            F.transform(
-                s["statistics"],
-                lambda e: F.struct(
-                    e["type"].alias("type"),
-                    F.coalesce(
-                        F.nullif(e["value"], F.lit("")),
-                        F.when(F.array_contains(pct, e["type"]), F.lit("0%")).otherwise(F.lit("0")),
-                    ).alias("value"),
-                ),
-            ).alias("statistics"),
-        ),
-    )
-    return latest.select("fixture_id", "minute", filled.alias("statistics"))
+def import_polls(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Import the poll files below ``folder`` into the table ``out/stat_polls.parquet`` that the poll jobs read.
+
+    Returns one row per document of a file: fixture_id, minute, document (its
+    position in the file, from 1), status and response. No document is left
+    out, and the jobs take each file's last one, its newest poll.
+    """
+    table = tables.table_path(out, "stat_polls")
+    files.read_poll_files(spark, folder).write.mode("errorifexists").parquet(table)
+    polls = P.keyed(spark.read.parquet(table))
+    return polls.select("fixture_id", "minute", "document", P.status(F.col("response"), F.col("errors")).alias("status"), "response")
 
 
 def run_prepare_deltas_restart(spark: SparkSession, root: str) -> DataFrame:

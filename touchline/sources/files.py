@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import keys
+from touchline.functions.documents import json_documents
 
 # Options shared by the CSV reader and writer: RFC 4180 quoting.
 CSV_OPTIONS = {
@@ -58,18 +59,30 @@ def write_results_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     csv_form(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_poll_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Scan per-minute statistics poll files (one JSON document per file).
+def read_poll_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scan per-minute statistics poll files, each holding one or more JSON documents.
 
-    ``pattern`` is a glob such as ``root/fixture_*/match_minute_*.json``. The
-    file path and modification time become ``path`` and ``modified``, from
-    which the match id and poll number are derived.
+    ``path`` is a folder, searched with all folders in it, or a glob; a folder is
+    far quicker to list. The file path becomes ``path``, from which the match id
+    and poll number are derived. The poller appends to a minute's file when it polls again, so the
+    last document is the newest. ``document`` counts a file's documents from 1,
+    and ``modified`` is the file's time for the last one; the times of those
+    before it are not known, and each is set a microsecond before the next. A
+    document that is cut short has nulls for what it lacks.
     """
-    raw = spark.read.schema(schemas.POLL_FILE).json(pattern)
-    return raw.select(
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "match_minute_*.json")
+    raw = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        *schemas.POLL_FILE.fieldNames(),
+        F.col("_metadata.file_modification_time").alias("written"),
+        json_documents(F.col("value")).alias("documents"),
+    )
+    each = raw.select("path", "written", F.size("documents").alias("count"), F.posexplode("documents").alias("at", "text"))
+    poll = F.from_json("text", schemas.POLL_FILE)
+    return each.select(
+        "path",
+        F.timestamp_micros(F.unix_micros("written") - (F.col("count") - 1 - F.col("at"))).alias("modified"),
+        F.inline(F.array(poll)),
+        (F.col("at") + 1).alias("document"),
     )
 
 

@@ -70,15 +70,19 @@ def changelog(
     return writer.start()
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Current rows of a changelog: each key's row from the highest batch.
+def read_current(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, before: int | None = None
+) -> DataFrame:
+    """Current rows of a changelog: each key's row from the highest batch, or from that below ``before``.
 
     When a compacted snapshot exists (see ``compact``), only the snapshot and
     the batches after it are read; the batch filter prunes the older folders.
     One aggregation by key, partial before its shuffle.
     """
     log = read_log(spark, path, schema)
-    upto, snapshot = _latest_snapshot(spark, path, schema)
+    if before is not None:
+        log = log.filter(F.col("batch") < before)
+    upto, snapshot = _latest_snapshot(spark, path, schema, before)
     if snapshot is not None:
         log = snapshot.withColumn("batch", F.lit(upto).cast("bigint")).unionByName(
             log.filter(F.col("batch") > upto)
@@ -88,8 +92,10 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: st
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> int:
-    """Write the changelog's current rows as a snapshot beside it; return its batch.
+def compact(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, before: int | None = None
+) -> int:
+    """Write the changelog's current rows, or those below ``before``, as a snapshot beside it; return its batch.
 
     Snapshots go to ``<path>_snapshots/upto=<batch>``. Later reads start from
     the newest snapshot, so their cost follows the number of keys and the
@@ -97,22 +103,27 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str | N
     snapshot are no longer read and may be removed by the operator.
     """
     log = read_log(spark, path, schema)
+    if before is not None:
+        log = log.filter(F.col("batch") < before)
     top = log.select(F.max("batch")).first()[0]
     if top is None:
         return -1
-    if _latest_snapshot(spark, path, schema)[0] == top:
+    if _latest_snapshot(spark, path, schema, before)[0] == top:
         return int(top)
-    current = read_current(spark, path, keys, schema).cache()
-    current.write.mode("errorifexists").parquet(f"{path}_snapshots/upto={top}")
+    current = read_current(spark, path, keys, schema, before).cache()
+    # A snapshot whose write failed is written again.
+    current.write.mode("overwrite").parquet(f"{path}_snapshots/upto={top}")
     current.unpersist()
     return int(top)
 
 
-def _latest_snapshot(spark: SparkSession, path: str, schema: str | None):
+def _latest_snapshot(spark: SparkSession, path: str, schema: str | None, before: int | None = None):
     try:
         snapshots = spark.read.parquet(f"{path}_snapshots")
     except AnalysisException:
         return None, None
+    if before is not None:
+        snapshots = snapshots.filter(F.col("upto") < before)
     top = snapshots.select(F.max("upto")).first()[0]
     if top is None:
         return None, None
