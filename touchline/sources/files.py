@@ -133,20 +133,30 @@ def write_view(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -
 
 
 def read_view(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """The current version of a stored view: the newest whose write has ended."""
+    """The current version of a stored view."""
+    return spark.read.format(fmt).options(**options).load(view_path(spark, path))
+
+
+def view_path(spark: SparkSession, path: str) -> str:
+    """Folder of a stored view's current version: the newest whose write has ended."""
     done = [n for n, complete in _versions(spark, path).items() if complete]
-    return spark.read.format(fmt).options(**options).load(f"{path}/version={max(done)}")
+    return f"{path}/version={max(done)}"
 
 
-def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+def _versions(spark: SparkSession, path: str, label: str = "version") -> dict[int, bool]:
     """Versions of the table at ``path`` by folder name, and whether each is complete."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not store.exists(folder):
         return {}
-    found = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("version=")]
+    found = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith(f"{label}=")]
     success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return {int(f.getName().removeprefix("version=")): store.exists(success(f, "_SUCCESS")) for f in found}
+    return {int(f.getName().removeprefix(f"{label}=")): store.exists(success(f, "_SUCCESS")) for f in found}
+
+
+def runs(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``run=<n>`` folders that jobs have begun to write at ``path``."""
+    return list(_versions(spark, path, "run"))
 
 
 def poll_keys(polls: DataFrame) -> DataFrame:
