@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import catalog_views, models, poll_views, reconciliation, result_messages, results_reports, results_views
-from touchline.streaming import ingest, live, polls, scoreboard
+from touchline.streaming import documents, ingest, live, polls, scoreboard
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "catalog_round_summary": catalog_views.run_catalog_round_summary,
     "league_standings": catalog_views.run_league_standings,
     "catalog_with_final_stats": catalog_views.run_catalog_with_final_stats,
+    "view_documents": documents.run_view_documents,
     "reconcile_results": reconciliation.run_reconcile_results,
     "live_scoreboard": scoreboard.run_live_scoreboard,
     "live_match_totals": live.run_live_match_totals,

@@ -10,7 +10,8 @@ function as Arrow batches, and checkpoints the state between micro-batches.
 Messages of a topic arrive in offset order (a broker guarantees this within
 a partition), so a message's arrival number is its rank by offset. A match's
 state is a counter and, for the window totals, its history of deltas, both
-bounded by the length of a match; ``max_lateness`` trims the history further.
+bounded by the length of a match; ``max_lateness`` trims the history further, and
+``closes_after`` ends the state of a match whose messages have stopped.
 """
 
 from __future__ import annotations
@@ -43,6 +44,12 @@ N_STATS = len(schemas.WIDE_COLUMNS)
 _WIDTH = 2 + N_STATS
 
 
+def _until(state, last_second: int, closes_after: int | None) -> None:
+    """End the match's state once the stream is ``closes_after`` seconds past its last message."""
+    if closes_after is not None:
+        state.setTimeoutTimestamp(max((last_second + closes_after) * 1000, state.getCurrentWatermarkMs() + 1))
+
+
 def _load(blob: bytes | None) -> np.ndarray:
     if not blob:
         return np.empty((0, _WIDTH), dtype=np.int64)
@@ -74,18 +81,22 @@ def window_sums(
     return out
 
 
-def trailing_totals(size: int, include_current: bool, max_lateness: int | None):
+def trailing_totals(size: int, include_current: bool, max_lateness: int | None, closes_after: int | None = None):
     """State function emitting each message's trailing-window totals.
 
     Rows come out as seq, fixture_id, minute and the 32 totals.
 
     ``max_lateness`` (seconds) lets the state forget deltas older than the
     newest second minus ``size`` minus that slack; None keeps a match's whole
-    history, which is exact for any lateness.
+    history, which is exact for any lateness. ``closes_after`` ends the state of
+    a match without messages for so many seconds.
     """
     stat_cols = list(schemas.WIDE_COLUMNS)
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         new = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
         seq, blob = state.get if state.exists else (0, None)
         history = _load(blob)
@@ -99,6 +110,7 @@ def trailing_totals(size: int, include_current: bool, max_lateness: int | None):
             history = history[keep]
         n = len(new)
         state.update((seq + n, np.ascontiguousarray(history).tobytes()))
+        _until(state, int(new["second"].max()), closes_after)
         out = pd.DataFrame(sums, columns=stat_cols)
         out.insert(0, "minute", new["minute"].to_numpy())
         out.insert(0, "fixture_id", np.int64(key[0]))
@@ -108,14 +120,18 @@ def trailing_totals(size: int, include_current: bool, max_lateness: int | None):
     return fn
 
 
-def arrival_numbers():
+def arrival_numbers(closes_after: int | None = None):
     """State function numbering a match's kept messages 1, 2, 3... by offset."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         new = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
         (seq,) = state.get if state.exists else (0,)
         n = len(new)
         state.update((seq + n,))
+        _until(state, int(new["second"].max()), closes_after)
         yield pd.DataFrame(
             {
                 "fixture_id": np.int64(key[0]),
@@ -128,10 +144,13 @@ def arrival_numbers():
     return fn
 
 
-def late_arrivals():
+def late_arrivals(closes_after: int | None = None):
     """State function flagging messages older than an earlier-offset message."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         new = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
         ts = new["timestamp"].astype("datetime64[us]").to_numpy()
         prior = np.datetime64(state.get[0], "us") if state.exists and state.get[0] is not None else None
@@ -144,6 +163,7 @@ def late_arrivals():
         late = ~np.isnat(high) & (ts < high)
         top = running[-1] if prior is None else max(running[-1], prior)
         state.update((pd.Timestamp(top).to_pydatetime(),))
+        _until(state, int(top.astype("datetime64[s]").astype(np.int64)), closes_after)
         yield pd.DataFrame(
             {
                 "fixture_id": np.int64(key[0]),
