@@ -100,3 +100,11 @@ def test_goals_forecast_held_out_error_stays_near_the_average(spark, odd_root):
     ).first()
     assert scored.lowest > 0
     assert scored.model <= 1.1 * scored.mean
+
+
+def test_strength_fit_ends_when_it_stands_still(spark, small_root):
+    results = tables.results(spark, small_root)
+    got = {r.team: r for r in models.team_strength_fit(results).collect()}
+    attack, _, home = _direct_fit(results.collect(), 300)
+    assert all(math.isclose(got[t].attack, a, rel_tol=0.002) for t, a in attack.items())
+    assert math.isclose(next(iter(got.values())).home_advantage, home, rel_tol=0.002)

@@ -96,3 +96,9 @@ def test_null_and_missing_statistics(spark):
     assert falls == {(2, 0, "Fouls", 2, 0), (3, 0, "Total Shots", 4, 0)}
     shots = {(r.side, r.minute): (r.total, r.shots_10) for r in poll_views.rolling_shots(polls).collect()}
     assert shots == {(0, 1): (3, 3), (0, 2): (4, 4), (0, 3): (0, 0), (0, 15): (9, 9), **{(1, m): (0, 0) for m in (1, 2, 3, 15)}}
+
+
+def test_a_published_view_shows_one_version(spark, small_root, tmp_path):
+    for _ in range(2):
+        stored = results_views.run_total_goals(spark, small_root, f"{tmp_path}/goals")
+    assert spark.table("total_goals").count() == stored.count() > 0

@@ -38,7 +38,8 @@ from touchline.operators import polls as P
 from touchline.operators import results as R
 from touchline.sources import tables
 
-ITERATIONS = 10
+# The fit ends when no team's attack factor moves by more than this share.
+TOLERANCE = 1e-4
 PRIOR_GAMES = 1.0
 
 
@@ -52,10 +53,11 @@ def _pairs(results: DataFrame) -> DataFrame:
     )
 
 
-def team_strength_fit(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def team_strength_fit(results: DataFrame, iterations: int | None = None, tolerance: float = TOLERANCE) -> DataFrame:
     """Attack, defence and home-advantage factors per team (Poisson model).
 
-    Each iteration runs two jobs: one computes and checkpoints the new
+    Updates go on until no attack factor moves by more than ``tolerance``, or for
+    exactly ``iterations`` if given. Each iteration runs two jobs: one computes and checkpoints the new
     attack and defence factors, one aggregation yields both the new home
     factor and the scale that fixes the geometric mean of attack at 1.
     """
@@ -68,7 +70,9 @@ def team_strength_fit(results: DataFrame, iterations: int = ITERATIONS) -> DataF
     base = scored.join(conceded, "team", "full").na.fill(0.0, ["scored", "conceded", "games"]).checkpoint()
     params = base.select("team", F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence"))
     home, scale = 1.0, 1.0
-    for _ in range(iterations):
+    done, moved = 0, math.inf
+    while moved > tolerance if iterations is None else done < iterations:
+        done += 1
         current = params.select(
             "team", (F.col("attack") / scale).alias("attack"), (F.col("defence") * scale).alias("defence")
         )
@@ -87,16 +91,21 @@ def team_strength_fit(results: DataFrame, iterations: int = ITERATIONS) -> DataF
         defence = base.join(exp_against, "team", "left").select(
             "team", ((F.col("conceded") + prior) / (F.coalesce(F.col("e"), F.lit(0.0)) + PRIOR_GAMES)).alias("defence")
         )
-        params = attack.join(defence, "team").checkpoint()
+        before = current.select("team", F.log("attack").alias("before"))
+        params = attack.join(defence, "team").join(before, "team").checkpoint()
         home_games = (
             pairs.filter("home")
             .join(params.select("team", "attack"), "team")
             .join(params.select(F.col("team").alias("opponent"), "defence"), "opponent")
-            .select(F.lit(None).cast("double").alias("la"), "g", (F.col("n") * F.col("attack") * F.col("defence")).alias("e"))
+            .select("g", (F.col("n") * F.col("attack") * F.col("defence")).alias("e"))
         )
-        logs = params.select(F.log("attack").alias("la"), F.lit(None).cast("double").alias("g"), F.lit(None).cast("double").alias("e"))
-        step = logs.unionByName(home_games).agg(F.avg("la").alias("la"), F.sum("g").alias("g"), F.sum("e").alias("e")).first()
-        scale = math.exp(step["la"] or 0.0)
+        logs = params.select(F.log("attack").alias("la"), (F.log("attack") - F.col("before")).alias("step"))
+        step = logs.unionByName(home_games, allowMissingColumns=True).agg(
+            F.avg("la").alias("la"), F.min("step").alias("low"), F.max("step").alias("high"), F.sum("g").alias("g"), F.sum("e").alias("e")
+        ).first()
+        level = step["la"] or 0.0
+        scale = math.exp(level)
+        moved = max(abs((step["low"] or 0.0) - level), abs((step["high"] or 0.0) - level))
         # attack * defence is unchanged by the normalisation, so is the home factor.
         home = step["g"] / step["e"] if step["e"] else 1.0
     final = params.select(

@@ -138,35 +138,44 @@ def results_quality(results: DataFrame) -> DataFrame:
     )
 
 
-# Jobs: read the tables below ``root``, run the view, store it when asked to.
+# Jobs: read the tables below ``root``, run the view, store and publish it.
+
+
+def _store(view: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write the view's next version, which the session catalog's view ``name`` then shows."""
+    spark = view.sparkSession
+    path = out or view_dir(spark, name)
+    stored = files.write_view(view, path)
+    files.publish_view(spark, name, path)
+    return stored
 
 
 def run_total_goals(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store goals per team of the master (teams on both sides), as the view's next version."""
-    return files.write_view(total_goals(tables.master(spark, root, ingested)), out or view_dir(spark, "total_goals"))
+    return _store(total_goals(tables.master(spark, root, ingested)), "total_goals", out)
 
 
 def run_total_goals_full(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store goals per team of the master, one-sided teams kept, as the view's next version."""
     view = total_goals(tables.master(spark, root, ingested), how="full")
-    return files.write_view(view, out or view_dir(spark, "total_goals_full"))
+    return _store(view, "total_goals_full", out)
 
 
 def run_home_away_games(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store home and away games per team of the master, as the view's next version."""
     view = home_away_games(tables.master(spark, root, ingested))
-    return files.write_view(view, out or view_dir(spark, "home_away_games"))
+    return _store(view, "home_away_games", out)
 
 
 def run_home_away_games_full(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store home and away games per team, one-sided teams kept, as the view's next version."""
     view = home_away_games(tables.master(spark, root, ingested), how="full")
-    return files.write_view(view, out or view_dir(spark, "home_away_games_full"))
+    return _store(view, "home_away_games_full", out)
 
 
 def run_total_hosts(spark: SparkSession, root: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Store matches hosted per country of the master, as the view's next version."""
-    return files.write_view(total_hosts(tables.master(spark, root, ingested)), out or view_dir(spark, "total_hosts"))
+    return _store(total_hosts(tables.master(spark, root, ingested)), "total_hosts", out)
 
 
 def run_split_historical(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

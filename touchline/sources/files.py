@@ -119,6 +119,14 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_
     writer.json(path)
 
 
+def publish_view(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Let the session catalog's view ``name`` show the current version of the view at ``path``.
+
+    Its readers need no version: ``SELECT * FROM name`` gives the newest rows once.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{view_path(spark, path)}`")
+
+
 def write_view(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Store a view as the next version of the table at ``path`` and return it.
 
