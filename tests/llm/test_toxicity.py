@@ -47,6 +47,17 @@ def test_words_of_toxic_texts_alone_among_many_labels(spark):
     assert {r.doc_id: r.score >= 0.5 for r in toxicity.score(docs, model).collect()} == {1: True, 2: False}
 
 
+def test_words_beyond_the_held_ones_count_alike(spark, odd_root):
+    documents, labels = (read_table(spark, odd_root, t) for t in ("documents", "labels"))
+    labelled = documents.join(labels.select("doc_id", "toxic"), "doc_id")
+    whole, small = toxicity.fit(labelled), toxicity.fit(labelled, held_words=3)
+    assert whole.rest is None and small.rest.count() == len(whole.words) - 3 > 3
+    scores = [{r.doc_id: r.score for r in toxicity.score(documents.select("doc_id", "text"), m).collect()} for m in (whole, small)]
+    assert scores[0] == pytest.approx(scores[1])
+    found = [sorted(map(tuple, toxicity.passages(documents, m).select("doc_id", "passage").collect())) for m in (whole, small)]
+    assert found[0] == found[1] and found[0]
+
+
 def test_no_labels(spark):
     model = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")

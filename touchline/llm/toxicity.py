@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +30,17 @@ LEAST_ODDS = 1.0
 # A word that no clean document has counts as if so many had it, however small its
 # prior is among many labels: its odds and their error then stay finite.
 UNSEEN_DOCUMENTS = 0.5
-MAX_VOCABULARY = 50_000
+# Known words that every task holds. The others stay in a table, and texts are joined with it.
+HELD_WORDS = 500_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Known words as sorted hashes with their log-odds, and the null statistics.
 
+    ``rest`` has the known words beyond ``HELD_WORDS`` as ``word`` and ``odds``, or is
+    None if there are none.
+
     ``cost`` is what any other word takes from a segment, ``decay`` is the rate at
     which high scores of clean segments grow rare, and ``prior`` is the share of
     toxic documents.
@@ -47,6 +51,7 @@ class ToxicityModel:
     cost: float
     decay: float
     prior: float
+    rest: DataFrame | None = None
 
 
 def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -84,13 +89,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 COUNTS = ("toxic_docs", "clean_docs", "toxic_uses", "clean_uses")
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
+def fit(labelled: DataFrame, held_words: int = HELD_WORDS) -> ToxicityModel:
     """Estimate the word log-odds from every row of ``labelled``.
 
     ``labelled`` has ``text`` and ``toxic`` (1 or 0; rows with a null label are
-    left out, a null text has no words). At most ``MAX_VOCABULARY`` words, those
-    with the surest odds, enter the model. Without toxic rows or surely toxic
-    words, every text scores near 0.
+    left out, a null text has no words). All words with surely positive odds are
+    known to the model; ``held_words`` only decides where they are kept, the surest
+    in memory. Without such words, a text's score is the share of toxic labels,
+    divided by one more than its words.
     """
     rows = labelled.where(F.col("toxic").isNotNull()).select("text", "toxic")
     counts = rows.mapInArrow(_count_words, "word bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
@@ -105,23 +111,31 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     seen = F.greatest(b + prior, F.lit(UNSEEN_DOCUMENTS))
     odds = F.log((a + prior) / (toxic + rest - a)) - F.log(seen / (clean + rest - b))
     error = F.sqrt(1 / (a + prior) + 1 / seen)
-    known = (
-        counts.where(F.col("word").isNotNull())
-        .select("word", "toxic_uses", "clean_uses", odds.alias("odds"), (odds - CERTAINTY * error).alias("surely"))
-        .where(F.col("surely") > LEAST_ODDS)
-        .orderBy(F.col("surely").desc(), "word")
-        .limit(MAX_VOCABULARY)
-        .toPandas()
-        .sort_values("word")
+    known = counts.where(F.col("word").isNotNull()).select(
+        "word", "toxic_uses", "clean_uses", odds.alias("odds"), (odds - CERTAINTY * error).alias("surely")
     )
+    known = known.where(F.col("surely") > LEAST_ODDS)
+    # Chance levels need the words' uses by odds only: a few thousand steps, however many words.
+    levels = known.groupBy(F.round("odds", 3).alias("odds")).agg(
+        F.count("*").alias("words"), F.sum("toxic_uses").alias("toxic_uses"), F.sum("clean_uses").alias("clean_uses")
+    ).toPandas().sort_values("odds")
+    words = int(levels["words"].sum())
     # Chance that a word is a known one, with half a use added on either side.
-    in_toxic = (known["toxic_uses"].sum() + 0.5) / (toxic_words + 1)
-    in_clean = (known["clean_uses"].sum() + 0.5) / (clean_words + 1)
+    in_toxic = (levels["toxic_uses"].sum() + 0.5) / (toxic_words + 1)
+    in_clean = (levels["clean_uses"].sum() + 0.5) / (clean_words + 1)
     cost = max(1e-4, math.log((1 - min(in_clean, 0.4)) / (1 - min(max(in_toxic, in_clean), 0.5))))
-    weights = known["odds"].to_numpy(float)
-    uses = known["clean_uses"].to_numpy(float) + 0.5 / max(1, len(known))
-    decay = _decay(weights, uses / (clean_words + 1), cost)
-    return ToxicityModel(known["word"].to_numpy(np.int64), weights, cost, decay, (toxic + 0.5) / (toxic + clean + 1))
+    uses = levels["clean_uses"].to_numpy(float) + 0.5 * levels["words"].to_numpy(float) / max(1, words)
+    decay = _decay(levels["odds"].to_numpy(float), uses / (clean_words + 1), cost)
+
+    held = known.select("word", "odds", "surely").orderBy(F.col("surely").desc(), "word").limit(held_words).toPandas()
+    others = None
+    if words > len(held):
+        last = held.iloc[-1]
+        after = (F.col("surely") < float(last["surely"])) | ((F.col("surely") == float(last["surely"])) & (F.col("word") > int(last["word"])))
+        others = stored(known.where(after).select("word", "odds"), "toxic-words-rest")
+    held = held.sort_values("word")
+    share = (toxic + 0.5) / (toxic + clean + 1)
+    return ToxicityModel(held["word"].to_numpy(np.int64), held["odds"].to_numpy(float), cost, decay, share, others)
 
 
 def _decay(weights: np.ndarray, chances: np.ndarray, cost: float) -> float:
@@ -195,22 +209,50 @@ def _probability(model: ToxicityModel, words: int, segments: list[tuple[int, int
     return model.prior / (model.prior + (1 - model.prior) * min(1.0, max(by_chance, 1e-12)))
 
 
+def _with_rest(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, ToxicityModel]:
+    """Add ``_rest``, the text's known words that tasks don't hold, and the model without their table."""
+    if model.rest is None:
+        return docs.withColumn("_rest", F.lit(None).cast("array<struct<word:bigint,odds:double>>")), model
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in ta.slices(batch, "text"):
+                hashes, _, _, firsts = _hashed_words(data, offsets)
+                pairs = np.unique(np.stack([np.repeat(np.arange(len(rows)), np.diff(firsts)), hashes]), axis=1)
+                yield pa.RecordBatch.from_arrays([rows.column("_row").take(pa.array(pairs[0])), pa.array(pairs[1])], ["_row", "_word"])
+
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "texts-to-rate")
+    words = numbered.select("_row", "text").mapInArrow(others, "_row bigint, _word bigint")
+    found = words.join(model.rest, F.col("_word") == F.col("word")).groupBy("_row").agg(F.collect_list(F.struct("word", "odds")).alias("_rest"))
+    return numbered.join(found, "_row", "left").drop("_row"), replace(model, rest=None)
+
+
+def _for_slice(model: ToxicityModel, rows: pa.RecordBatch) -> ToxicityModel:
+    """The model with the other known words of these texts."""
+    _, rest = ta.listed(rows.column("_rest"))
+    if not len(rest["word"]):
+        return model
+    words, at = np.unique(np.concatenate([model.words, rest["word"]]), return_index=True)
+    return replace(model, words=words, odds=np.concatenate([model.odds, rest["odds"]])[at])
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` between 0 and 1 to every row, higher for more toxic texts.
 
-    Null and empty texts score near 0. Repeated texts score alike. A column of
-    ``docs`` named ``score`` is replaced.
+    Null and empty texts score the share of toxic labels. Repeated texts score alike.
+    A column of ``docs`` named ``score`` is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != "score"]
+    texts, model = _with_rest(docs.select(*[F.col(f"`{c}`") for c in kept]), model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in ta.slices(batch, "text"):
-                scores = [_probability(model, n, found) for n, found, _, _ in _segments(model, rows, data, offsets)]
+                scores = [_probability(model, n, found) for n, found, _, _ in _segments(_for_slice(model, rows), rows, data, offsets)]
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(scores, pa.float64())], [*kept, "score"])
 
     schema = docs.select(*[F.col(f"`{c}`") for c in kept]).schema.add("score", "double")
-    return docs.mapInArrow(rate, schema)
+    return texts.mapInArrow(rate, schema)
 
 
 def passages(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) -> DataFrame:
@@ -219,16 +261,17 @@ def passages(docs: DataFrame, model: ToxicityModel, significance: float = 0.05)
     ``expected`` is how many passages of that score a clean text of the same
     length would have; those with at most ``significance`` are returned.
     """
+    texts, model = _with_rest(docs.select("doc_id", "text"), model)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in ta.slices(batch, "text"):
                 ids, found = rows.column("doc_id").to_pylist(), []
-                for doc_id, (n, segments, starts, ends) in zip(ids, _segments(model, rows, data, offsets)):
+                for doc_id, (n, segments, starts, ends) in zip(ids, _segments(_for_slice(model, rows), rows, data, offsets)):
                     for first, last, value in segments:
                         if (chance := _expected(model, n, value)) <= significance:
                             found.append((doc_id, data[starts[first] : ends[last]].tobytes().decode(), value, chance))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["doc_id", "passage", "score", "expected"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, passage string, score double, expected double")
+    return texts.mapInArrow(find, "doc_id bigint, passage string, score double, expected double")
