@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.llm import source_mix
 from touchline.llm.source_mix import mix, mixed_documents
 from touchline.sources.tables import read_table
 
@@ -80,3 +81,23 @@ def test_documents_are_repeated(spark, odd_root):
     times = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     for r in mix(documents).collect():
         assert abs(times.get(r.doc_id, 0) - (r.taken / r.size if r.size else 0)) < 1
+
+
+def test_the_schedule_orders_the_mix(spark, monkeypatch):
+    """Slots go to sources by their shares all along the mix, and replacing them changes it."""
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'a', 'b') as source", "repeat('w ', 40) as text")
+    rows = mix(docs, block_words=20).collect()
+    slots = sorted((r.first_slot, r.source) for r in rows if r.taken)
+    early = [source for _, source in slots[: len(slots) // 4]]
+    share = {r.source: r.target for r in rows}["a"] / 120_000
+    assert early.count("a") / len(early) == pytest.approx(share, abs=0.05)
+    monkeypatch.setattr(source_mix, "GOLDEN", 0.25)
+    monkeypatch.setattr(source_mix, "GOLDEN_LEAP", 0.0)
+    assert sorted(map(tuple, mix(docs, block_words=20).collect())) != sorted(map(tuple, rows))
+
+
+def test_no_source_is_lost(spark):
+    docs = [(i, "a", "x " * 50) for i in range(30)] + [(40, "b", "y " * 4), (41, "c", "z " * 900), (42, "d", "w")]
+    frame = spark.createDataFrame(docs, "doc_id long, source string, text string")
+    for weights in ((1.0, 2.0, 3.0), (9.0, 1.0, 0.01)):
+        assert {r.source for r in mixed_documents(frame, weights).collect()} == {"a", "b", "c", "d"}

@@ -3,9 +3,11 @@
 Points of the golden-ratio sequence fall on the cumulated target shares and so
 deal every run of slots to the sources almost exactly in proportion. Each
 source's documents, in a shuffled order, are laid end to end, again and again,
-and cut into blocks of equal size; a source's k-th slot takes its k-th block. A
-last block of its own size brings each source to its target, however small it is
-beside the others. Only built-in functions run on the executors.
+and cut into blocks of equal size; a source's k-th slot takes its k-th block. The
+blocks are joined with the documents that they cut through, which tells how much of
+each the mix takes and where in the mix it first stands. A last, shorter block brings
+each source to its target, however small it is beside the others. Only built-in
+functions run on the executors.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from touchline.llm.storage import stored
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
-LEAST_SLOTS = 1 << 17
 ORDER_SEED = 20240229
 
 GOLDEN = 0.6180339887498949
@@ -115,66 +116,88 @@ def schedule(sources: DataFrame, slots: int, block: int) -> DataFrame:
     blocks = stored(blocks.select("slot", "rank", "begin", F.least("block", F.col("goal") - F.col("begin")).alias("words")), "mix-blocks")
 
     reached = blocks.groupBy("rank").agg(F.sum("words").alias("reached"))
-    missing = sources.select("rank", goal).join(reached, "rank", "left").withColumn("begin", F.coalesce("reached", F.lit(0)))
-    missing = missing.where(F.col("begin") < F.col("goal"))
-    return blocks.unionByName(missing.select((F.col("rank") + (slots - 1)).alias("slot"), "rank", "begin", (F.col("goal") - F.col("begin")).alias("words")))
+    missing = sources.select("rank", goal).join(reached, "rank", "left").withColumn("reached", F.coalesce("reached", F.lit(0)))
+    begins = F.sequence(F.col("reached"), F.col("goal") - 1, F.lit(block).cast("bigint"))
+    late = missing.where(F.col("reached") < F.col("goal")).select("rank", "goal", F.posexplode(begins).alias("turn", "begin"))
+    words = F.least(F.lit(block), F.col("goal") - F.col("begin"))
+    return blocks.unionByName(late.select((F.col("turn") + slots).cast("bigint").alias("slot"), "rank", "begin", words.alias("words")))
 
 
-def mix(
-    docs: DataFrame,
-    weights: tuple[float, ...] = WEIGHTS,
-    max_repeats: int = MAX_REPEATS,
-    block_words: int = BLOCK_WORDS,
-) -> DataFrame:
-    """How many words of each document a mix of the sources takes.
+def dealt_copies(docs: DataFrame, weights: tuple[float, ...], max_repeats: int, block: int) -> DataFrame:
+    """Each document once for every time that its source's text comes round in the mix.
 
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (its
-    source's) and ``taken`` for every row of ``docs``: the words that the
-    scheduled blocks take from it, repeats counted, at most ``max_repeats``
-    times its size. Each source's add up to its target, to the nearest word, at
-    every table size. The block size falls below ``block_words`` where a mix would
-    else have fewer than ``LEAST_SLOTS`` blocks. Equal input gives equal output.
-    Null and empty texts have size 0 and are taken 0 times; a null source is a
-    source; repeated rows are separate documents; an empty table gives no rows.
+    Adds to ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``start``
+    (its place in the source's text) the ``words`` that blocks take from this copy and
+    the first ``slot`` that does. A document that is never reached has one row
+    without them.
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    block = max(1, min(block_words, -(-total // LEAST_SLOTS)))
     sources = stored(targets(sizes, weights, max_repeats), "mix-sources")
-
-    taken = schedule(sources, -(-total // block), block).groupBy("rank").agg(F.sum("words").alias("source_taken"))
-    sources = sources.join(taken, "rank", "left").select(
-        F.col("source").alias("_source"), "rank", "source_size", "target", F.coalesce("source_taken", F.lit(0)).alias("source_taken")
+    blocks = schedule(sources, -(-total // block), block).select(
+        F.col("rank").alias("_rank"), F.expr(f"begin div {block}").alias("_block"), "slot", "begin", (F.col("begin") + F.col("words")).alias("end")
     )
 
+    sources = sources.select(F.col("source").alias("_source"), "rank", "source_size", "target", F.round("target").cast("bigint").alias("goal"))
     placed = sizes.join(sources, sizes["source"].eqNullSafe(F.col("_source")))
     placed = placed.withColumn("order", F.xxhash64(F.lit(ORDER_SEED), "doc_id"))
     placed = placed.withColumn("part", F.shiftrightunsigned("order", 52))
     placed = running_total(placed, "rank", "part", ["order", "doc_id", "size"], "size", "start")
-    taken = _taken_before(F.col("start") + F.col("size")) - _taken_before(F.col("start"))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+
+    rounds = F.when((F.col("size") > 0) & (F.col("start") < F.col("goal")), F.sequence(F.lit(0), F.expr("(goal - start - 1) div source_size")))
+    at = F.col("start") + F.col("copy") * F.col("source_size")
+    copies = placed.withColumn("copy", F.explode_outer(rounds)).withColumn("from", at).withColumn("to", F.least(F.col("from") + F.col("size"), "goal"))
+    pieces = copies.withColumn("block", F.explode_outer(F.expr(f"sequence(from div {block}, (to - 1) div {block})")))
+    cut = pieces.join(blocks, (F.col("rank") == F.col("_rank")) & (F.col("block") == F.col("_block")), "left")
+    part = F.least("to", "end") - F.greatest("from", "begin")
+    same = ["doc_id", "source", "size", "source_size", "target", "start", "copy"]
+    whole = cut.where("size > 0").groupBy(*same).agg(F.sum(part).alias("words"), F.min("slot").alias("slot"))
+    return whole.unionByName(placed.where("size = 0").select(*same[:-1]), allowMissingColumns=True)
 
 
-def _taken_before(at: Column) -> Column:
-    """Words that the mix takes from a source's text before position ``at``.
+def mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    max_repeats: int = MAX_REPEATS,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
+    """How many words of each document a mix of the sources takes.
 
-    Its blocks follow each other, so they cover the text some whole times and
-    then its beginning once more.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (its source's),
+    ``taken``, ``source`` and ``first_slot`` for every row of ``docs``: the words that
+    the scheduled blocks take from it, repeats counted, at most ``max_repeats``
+    times its size, and the slot of the first of these blocks, null if there is none.
+    Each source's words add up to its target, to the nearest word, at every table
+    size. Equal input gives equal output. Null and empty texts have size 0 and are
+    taken 0 times; a null source is a source; repeated rows are separate documents;
+    an empty table gives no rows.
     """
-    size = F.greatest("source_size", F.lit(1))
-    over = F.col("source_taken") % size
-    return (F.col("source_taken") - over) / size * at + F.least(at, over)
+    copies = dealt_copies(docs, weights, max_repeats, block_words)
+    same = ["doc_id", "size", "source_size", "target", "source"]
+    taken = copies.where("size > 0").groupBy(*same, "start").agg(
+        F.coalesce(F.sum("words"), F.lit(0)).cast("bigint").alias("taken"), F.min("slot").alias("first_slot")
+    )
+    columns = [*same[:-1], "taken", "source", "first_slot"]
+    without = copies.where("size = 0").select(*same, F.lit(0).cast("bigint").alias("taken"), F.col("slot").alias("first_slot"))
+    return taken.select(*columns).unionByName(without.select(*columns))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    max_repeats: int = MAX_REPEATS,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
     """The documents of a mix, each repeated as often as the mix takes it.
 
-    A document taken in part is kept or repeated once more with the probability
-    of that part, drawn from a hash of its id, so that sources keep their shares.
-    Columns are those of ``docs``. Documents without words are dropped.
+    Documents stay whole. Only the last one of a source can be taken in part; it
+    counts from half its words on, and always if it is the source's only one. So a
+    source comes within half a document of its target, and none is lost. Columns are
+    those of ``docs``. Documents without words are dropped.
     """
-    times = mix(docs, **options).where(F.col("size") > 0)
-    draw = (F.pmod(F.xxhash64(F.lit("repeat"), "doc_id"), F.lit(1 << 30)) + 0.5) / (1 << 30)
-    times = times.groupBy(F.col("doc_id").alias("_id")).agg(F.floor(F.max(F.col("taken") / F.col("size") + draw)).cast("int").alias("_times"))
-    repeated = docs.join(times, F.col("doc_id") == F.col("_id")).where(F.col("_times") > 0)
+    copies = dealt_copies(docs, weights, max_repeats, block_words).where("size > 0 and words > 0")
+    counted = copies.where((2 * F.col("words") >= F.col("size")) | ((F.col("start") == 0) & (F.col("copy") == 0)))
+    times = counted.groupBy("doc_id", "source", "start").count()
+    times = times.groupBy(F.col("doc_id").alias("_id")).agg(F.max("count").cast("int").alias("_times"))
+    repeated = docs.join(times, F.col("doc_id") == F.col("_id"))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[F.col(f"`{c}`") for c in docs.columns])
