@@ -47,3 +47,9 @@ def test_whole_table(spark, odd_root):
     pages = pq.read_table(os.path.join(odd_root, "pages.parquet"), columns=["page_id", "url"]).to_pydict()
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in run_url_rules(spark, odd_root).collect()}
     assert found == {i: plain(u, URL_RULES) for i, u in zip(pages["page_id"], pages["url"])}
+
+
+def test_very_long_urls(spark):
+    urls = [(1, "http://a.example.net/en" + "/" * 100_000), (2, "http://" + "x." * 50_000 + "example.com/de/")]
+    rows = judge(spark.createDataFrame(urls, "page_id long, url string"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).collect()
+    assert {r.page_id: r.rule for r in rows} == {1: "example.net/en/", 2: "example.com/de/"}

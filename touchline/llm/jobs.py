@@ -50,7 +50,8 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
 def run_url_rules(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by the rules for its host and path."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge(read_table(spark, root, "pages").select("page_id", "url"), rules)
+    judged = url_rules.judge(read_table(spark, root, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url")
 
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:

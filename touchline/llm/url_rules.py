@@ -33,20 +33,18 @@ def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat(host, F.lit("\n"), path), 256)
 
 
-def _suffixes(host: Column) -> Column:
-    labels = F.split(host, r"\.")
-    return F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
-    )
+def _suffixes(host: Column, most: int) -> Column:
+    """The host's ends of one label, two labels and so on, up to ``most``."""
+    labels = F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
+    return F.transform(F.sequence(F.lit(1), F.least(labels, F.lit(most))), lambda i: F.call_function("substring_index", host, F.lit("."), -i))
 
 
-def _prefixes(path: Column) -> Column:
-    """The empty prefix and each prefix that ends with a slash."""
-    parts = F.split(path, "/")
+def _prefixes(path: Column, most: int) -> Column:
+    """The empty prefix and those that end with the path's first slash, its second and so on, up to ``most``."""
+    slashes = F.length(path) - F.length(F.replace(path, F.lit("/")))
     return F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
-        lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))),
+        F.sequence(F.lit(0), F.least(slashes, F.lit(most))),
+        lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.call_function("substring_index", path, F.lit("/"), i), F.lit("/"))),
     )
 
 
@@ -67,12 +65,16 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
         _digest(F.col("host"), F.regexp_extract("path", r"(?s)^(.*/)?", 0)).alias("_rule_digest"),
     ).withColumn("_rule_key", F.substring("_rule_digest", 1, PREFIX_DIGITS))
 
+    # No rule is filed under a longer host or path than the longest ones have.
+    slashes = F.length("path") - F.length(F.replace("path", F.lit("/")))
+    longest = rules.agg(F.max(F.size(F.split("host", r"\."))).alias("labels"), F.max(slashes).alias("slashes")).first()
+
     # Each distinct URL is expanded once, however many rows carry it.
     urls = pages.select(F.col(url).alias("_url")).where(F.col("_url").contains("://")).distinct()
     parts = urls.select("_url", host_of(F.col("_url")).alias("_host"), path_of(F.col("_url")).alias("_path"))
-    hosts = parts.select("_url", "_path", F.explode(_suffixes(F.col("_host"))).alias("_suffix"))
+    hosts = parts.select("_url", "_path", F.explode(_suffixes(F.col("_host"), longest.labels or 1)).alias("_suffix"))
     expressions = hosts.select(
-        "_url", "_path", "_suffix", F.explode(_prefixes(F.col("_path"))).alias("_prefix")
+        "_url", "_path", "_suffix", F.explode(_prefixes(F.col("_path"), longest.slashes or 0)).alias("_prefix")
     ).select("_url", "_path", _digest(F.col("_suffix"), F.col("_prefix")).alias("_digest"))
     keyed = expressions.withColumn("_key", F.substring("_digest", 1, PREFIX_DIGITS))
     fits = keyed.join(
