@@ -6,7 +6,8 @@ integers, give an estimate of each candidate pair's similarity, corrected for
 chance collisions; pairs that may be similar enough are confirmed on their full
 sets. Within a band, members are first compared with one hub. Only members that
 are still in different groups then meet each other, so that a large group of
-copies costs as many comparisons as it has members.
+copies costs as many comparisons as it has members, and as many again for each
+other group in its band.
 """
 
 from __future__ import annotations
@@ -198,10 +199,14 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     placed = stored(placed, "near-split")
     one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "low_bits", "bands")]) for side in "ab")
     one, other = one.withColumnsRenamed({"id_a": "a", "low_bits_a": "bits_a"}), other.withColumnsRenamed({"id_b": "b", "low_bits_b": "bits_b"})
+    # Groups meet first, and then only the members of different ones, so that a large
+    # group with one outsider in its band costs no more than its size.
+    listed = placed.select("band", "group").distinct()
+    met = listed.withColumnRenamed("group", "group_a").join(listed.withColumnRenamed("group", "group_b"), "band").where("group_a > group_b")
     # A pair counts in the first band that it shares.
     shared = F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
-    apart = (F.col("group_a") > F.col("group_b")) & near_enough
-    rest = one.join(other, "band").where(apart & (F.get(shared, F.lit(0)) == F.col("band")))
+    rest = one.join(met, ["band", "group_a"]).join(other, ["band", "group_b"])
+    rest = rest.where(near_enough & (F.get(shared, F.lit(0)) == F.col("band")))
     more = _confirmed(rest.select("a", "b"), docs, least)
     groups = components(links.unionByName(more))
 
