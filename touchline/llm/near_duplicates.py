@@ -7,7 +7,7 @@ chance collisions; pairs that may be similar enough are confirmed on their full
 sets. Within a band, members are first compared with one hub. Only members that
 are still in different groups then meet each other, so that a large group of
 copies costs as many comparisons as it has members, and as many again for each
-other group in its band.
+document of other groups in its band.
 """
 
 from __future__ import annotations
@@ -194,19 +194,17 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     # Members of a band that no hub has brought together meet each other.
     groups = components(links)
     placed = banded.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("root", "id").alias("group"))
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    placed = placed.join(split, "band", "left_semi").join(low_bits, F.col("id") == F.col("_id")).select("band", "id", "group", "low_bits", "bands")
-    placed = stored(placed, "near-split")
-    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "low_bits", "bands")]) for side in "ab")
+    sizes = placed.groupBy("band", "group").agg(F.count("*").alias("members"))
+    split = sizes.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("members", "group")).alias("largest"))
+    placed = placed.join(split.where("groups > 1"), "band").join(low_bits, F.col("id") == F.col("_id"))
+    placed = stored(placed.select("band", "id", "group", "largest", "low_bits", "bands"), "near-split")
+    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "largest", "low_bits", "bands")]) for side in "ab")
     one, other = one.withColumnsRenamed({"id_a": "a", "low_bits_a": "bits_a"}), other.withColumnsRenamed({"id_b": "b", "low_bits_b": "bits_b"})
-    # Groups meet first, and then only the members of different ones, so that a large
-    # group with one outsider in its band costs no more than its size.
-    listed = placed.select("band", "group").distinct()
-    met = listed.withColumnRenamed("group", "group_a").join(listed.withColumnRenamed("group", "group_b"), "band").where("group_a > group_b")
     # A pair counts in the first band that it shares.
     shared = F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
-    rest = one.join(met, ["band", "group_a"]).join(other, ["band", "group_b"])
-    rest = rest.where(near_enough & (F.get(shared, F.lit(0)) == F.col("band")))
+    # The band's largest group stands on one side only, so that it never meets itself.
+    apart = ((F.col("group_a") == F.col("largest_a")) | (F.col("group_a") > F.col("group_b"))) & near_enough
+    rest = one.join(other.where(F.col("group_b") != F.col("largest_b")), "band").where(apart & (F.get(shared, F.lit(0)) == F.col("band")))
     more = _confirmed(rest.select("a", "b"), docs, least)
     groups = components(links.unionByName(more))
 
