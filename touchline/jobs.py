@@ -11,7 +11,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import catalog_views, models, poll_views, reconciliation, result_messages, results_reports, results_views
+from touchline.plans import (
+    catalog_views,
+    club_results,
+    fixture_history,
+    models,
+    poll_views,
+    previews,
+    reconciliation,
+    result_messages,
+    results_reports,
+    results_views,
+)
 from touchline.streaming import documents, ingest, live, polls, scoreboard
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -66,6 +77,11 @@ JOBS: dict[str, Job] = {
     "catalog_round_summary": catalog_views.run_catalog_round_summary,
     "league_standings": catalog_views.run_league_standings,
     "catalog_with_final_stats": catalog_views.run_catalog_with_final_stats,
+    "fixture_history": fixture_history.run_fixture_history,
+    "club_results": club_results.run_club_results,
+    "fixture_previews": previews.run_fixture_previews,
+    "team_form_by_tournament": previews.run_team_form_by_tournament,
+    "title_chances": previews.run_title_chances,
     "view_documents": documents.run_view_documents,
     "reconcile_results": reconciliation.run_reconcile_results,
     "live_scoreboard": scoreboard.run_live_scoreboard,

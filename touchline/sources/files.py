@@ -151,7 +151,7 @@ def view_path(spark: SparkSession, path: str) -> str:
     return f"{path}/version={max(done)}"
 
 
-def _versions(spark: SparkSession, path: str, label: str = "version") -> dict[int, bool]:
+def _versions(spark: SparkSession, path: str, label: str = "version", marker: str = "_SUCCESS") -> dict[int, bool]:
     """Versions of the table at ``path`` by folder name, and whether each is complete."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -159,7 +159,7 @@ def _versions(spark: SparkSession, path: str, label: str = "version") -> dict[in
         return {}
     found = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith(f"{label}=")]
     success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return {int(f.getName().removeprefix(f"{label}=")): store.exists(success(f, "_SUCCESS")) for f in found}
+    return {int(f.getName().removeprefix(f"{label}=")): store.exists(success(f, marker)) for f in found}
 
 
 def runs(spark: SparkSession, path: str) -> list[int]:
@@ -167,6 +167,15 @@ def runs(spark: SparkSession, path: str) -> list[int]:
     return list(_versions(spark, path, "run"))
 
 
+def finished(spark: SparkSession, path: str, label: str = "version", table: str | None = None) -> list[int]:
+    """Numbers of the ``<label>=<n>`` folders at ``path`` whose write has ended, lowest first.
+
+    For folders that hold several tables, ``table`` is the one to be written last.
+    """
+    marker = f"{table}/_SUCCESS" if table else "_SUCCESS"
+    return sorted(n for n, complete in _versions(spark, path, label, marker).items() if complete)
+
+
 def poll_keys(polls: DataFrame) -> DataFrame:
     """Add ``fixture_id`` and ``minute`` taken from each poll's path."""
     return polls.withColumn("fixture_id", keys.fixture_from_path(F.col("path"))).withColumn(
