@@ -9,7 +9,7 @@ import pytest
 
 from touchline import schemas
 from touchline.operators import catalog as C
-from touchline.plans import club_results, fixture_history, previews, results_reports
+from touchline.plans import club_results, fixture_history, models, previews, results_reports
 
 START = dt.datetime(2022, 8, 1)
 
@@ -135,3 +135,17 @@ def test_the_newest_versions_are_the_catalog(spark, small_root):
     pages = tables.catalog_pages(spark, small_root)
     newest = fixture_history.versions(fixture_history.listings(pages)).filter("valid_to is null").select("id", *fixture_history.VALUES)
     assert sorted(map(repr, newest.collect())) == sorted(map(repr, C.current(pages).select("id", *fixture_history.VALUES).collect()))
+
+
+def test_forecast_form_is_known_at_kick_off(spark):
+    results = spark.createDataFrame([(START.date(), "A", "B", 2, 1, "Cup", None, None, True)], schemas.RESULTS)
+    rows = spark.createDataFrame([(2, 0), (2, 1), (99, 0)], "fixture_id long, side int")
+    early = [listed(1, 1, 3, (4, 0), "FT", day=1), listed(2, 1, 2, day=2)]
+
+    def form(*elements):
+        found = models._with_form(rows, models._club_sides(frame(spark, page(1, *elements))), results).collect()
+        return {(r.fixture_id, r.side): (r.attack_rate, r.opponent_concedes) for r in found}
+
+    # The average is 1.5 goals a side; fixture 99 is in no list.
+    assert form(*early) == {(2, 0): (19 / 11, 1.5), (2, 1): (1.5, 15 / 11), (99, 0): (1.5, 1.5)}
+    assert form(*early, listed(3, 2, 1, (9, 9), "FT", day=3), listed(4, 1, 4, (7, 0), "FT", day=2)) == form(*early)

@@ -29,7 +29,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -171,23 +171,24 @@ def run_outcome_from_stats(spark: SparkSession, root: str) -> DataFrame:
 # Features of one side at one moment of a match, all from cumulative statistics.
 FORECAST_STATS = ["shots_on_goal", "total_shots", "corner_kicks", "ball_possession"]
 MATCH_MINUTES = 90.0
+# Average matches that count towards each club's scoring rates.
+FORM_PRIOR = 10
+# Weight of the forecast's penalty, in matches.
+PENALTY_MATCHES = 10
 
 
-def _club_history(pages: DataFrame) -> DataFrame:
-    """Goals scored and conceded and games per club and fixture, from the catalog."""
-    cat = C.played(C.current(pages))
+def _club_sides(pages: DataFrame) -> DataFrame:
+    """Both clubs of every catalogued match, with its kick-off and, once played, its goals."""
+    cat = C.current(pages)
+    done = F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    home, away = F.when(done, F.col("home_goals")), F.when(done, F.col("away_goals"))
     return cat.select(
         F.col("id").alias("fixture_id"),
+        F.unix_timestamp(F.try_to_timestamp("date")).alias("kick_off"),
         F.inline(
             F.array(
-                F.struct(
-                    F.lit(0).alias("side"), F.col("home_team_id").alias("team_id"),
-                    F.col("home_goals").alias("gf"), F.col("away_goals").alias("ga"),
-                ),
-                F.struct(
-                    F.lit(1).alias("side"), F.col("away_team_id").alias("team_id"),
-                    F.col("away_goals").alias("gf"), F.col("home_goals").alias("ga"),
-                ),
+                F.struct(F.lit(0).alias("side"), F.col("home_team_id").alias("team_id"), home.alias("gf"), away.alias("ga")),
+                F.struct(F.lit(1).alias("side"), F.col("away_team_id").alias("team_id"), away.alias("gf"), home.alias("ga")),
             )
         ),
     )
@@ -207,28 +208,32 @@ def _side_rows(wide: DataFrame) -> DataFrame:
     return wide.select("fixture_id", "minute", F.inline(F.array(*sides)))
 
 
-def _with_form(rows: DataFrame, history: DataFrame, results: DataFrame) -> DataFrame:
-    """Add each side's and its opponent's scoring rates from other matches.
+def _with_form(rows: DataFrame, clubs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add each side's and its opponent's scoring rates, as known at kick-off.
 
-    A club's rate leaves out the match itself; clubs without other matches
-    take the average goals per side of the historical results.
+    A rate covers the club's matches with an earlier kick-off and ``FORM_PRIOR``
+    matches at the average goals per side of the historical results, so that a few
+    matches move it little. Matches that the catalog lacks take that average.
     """
     played = R.played(results)
-    base = played.select(((F.sum("home_score") + F.sum("away_score")) / (2 * F.count(F.lit(1)))).alias("r")).scalar()
-    totals = history.groupBy("team_id").agg(
-        F.count(F.lit(1)).alias("games"), F.sum("gf").alias("gf"), F.sum("ga").alias("ga")
-    )
-    own = history.join(totals.withColumnRenamed("gf", "tgf").withColumnRenamed("ga", "tga"), "team_id")
-    own = own.select(
+    base = F.coalesce(played.select(((F.sum("home_score") + F.sum("away_score")) / (2 * F.count(F.lit(1)))).alias("r")).scalar(), F.lit(1.0))
+    earlier = Window.partitionBy("team_id").orderBy("kick_off").rangeBetween(Window.unboundedPreceding, -1)
+    datable = F.col("kick_off").isNotNull() & F.col("team_id").isNotNull()
+
+    def rate(goals: str):
+        known = F.when(datable, F.col(goals))
+        return F.coalesce(F.sum(known).over(earlier), F.lit(0)), F.count(known).over(earlier)
+
+    (scored, games), (conceded, _) = rate("gf"), rate("ga")
+    sums = clubs.select("fixture_id", "side", "team_id", scored.alias("scored"), conceded.alias("conceded"), games.alias("games"))
+    own = sums.select(
         "fixture_id", "side", "team_id",
-        F.coalesce((F.col("tgf") - F.col("gf")) / F.nullif(F.col("games") - 1, F.lit(0)), base).alias("attack_rate"),
-        F.coalesce((F.col("tga") - F.col("ga")) / F.nullif(F.col("games") - 1, F.lit(0)), base).alias("defence_rate"),
-    )
-    opp = own.select(
-        "fixture_id", (1 - F.col("side")).alias("side"), F.col("defence_rate").alias("opponent_concedes")
+        *[((F.col(c) + FORM_PRIOR * base) / (F.col("games") + FORM_PRIOR)).alias(n) for c, n in (("scored", "attack_rate"), ("conceded", "defence_rate"))],
     )
+    opp = own.select("fixture_id", (1 - F.col("side")).alias("side"), F.col("defence_rate").alias("opponent_concedes"))
     form = own.join(opp, ["fixture_id", "side"]).select("fixture_id", "side", "team_id", "attack_rate", "opponent_concedes")
-    return rows.join(form, ["fixture_id", "side"], "left").na.fill(0.0, ["attack_rate", "opponent_concedes"])
+    joined = rows.join(form, ["fixture_id", "side"], "left")
+    return joined.withColumns({c: F.coalesce(c, base) for c in ("attack_rate", "opponent_concedes")})
 
 
 def _features() -> list[str]:
@@ -248,28 +253,32 @@ def _log_features(rows: DataFrame) -> DataFrame:
 
 def goals_training(results: DataFrame, pages: DataFrame, polls: DataFrame) -> DataFrame:
     """Polled matches at every populated minute, labelled with each side's final goals."""
-    history = _club_history(pages)
+    clubs = _club_sides(pages)
     rows = _side_rows(P.wide(P.populated(P.latest(polls))))
     rows = rows.withColumn("elapsed", F.least(F.col("minute") / MATCH_MINUTES, F.lit(1.0)))
-    labelled = rows.join(history.select("fixture_id", "side", F.col("gf").cast("double").alias("label")), ["fixture_id", "side"])
-    return _log_features(_with_form(labelled, history, results))
+    labelled = rows.join(clubs.filter("gf is not null").select("fixture_id", "side", F.col("gf").cast("double").alias("label")), ["fixture_id", "side"])
+    return _log_features(_with_form(labelled, clubs, results))
 
 
 def live_features(results: DataFrame, pages: DataFrame, state: DataFrame) -> DataFrame:
     """Each live match's current totals per side, from the per-match stream state."""
-    history = _club_history(pages)
     rows = _side_rows(state).withColumn("elapsed", F.least(F.col("minute") / MATCH_MINUTES, F.lit(1.0)))
-    return _log_features(_with_form(rows, history, results))
+    return _log_features(_with_form(rows, _club_sides(pages), results))
 
 
 def fit_goals_model(training: DataFrame):
-    """Poisson regression of final goals on the side's features (Spark ML)."""
+    """Poisson regression of final goals on the side's features (Spark ML).
+
+    All minutes of a match share one result, so the penalty on the coefficients falls
+    with the number of matches, not of rows.
+    """
     from pyspark.ml.regression import GeneralizedLinearRegression
 
+    matches = training.select("fixture_id").distinct().count()
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=_features(), outputCol="features", handleInvalid="skip"),
-            GeneralizedLinearRegression(family="poisson", link="log", maxIter=50, regParam=0.001),
+            GeneralizedLinearRegression(family="poisson", link="log", maxIter=50, regParam=PENALTY_MATCHES / max(matches, 1)),
         ]
     ).fit(training)
 
