@@ -6,10 +6,10 @@ again later with corrected values; the latest version wins.
 
 Plan shape shared by the jobs:
 
-1. ``latest`` keeps each path's latest version with one aggregation that is
-   partial before its shuffle, so repeated reads of a file collapse map-side.
-2. ``by_fixture`` hash-partitions the surviving polls by match. A match has
-   at most one poll per minute, so every partition slice is bounded.
+1. ``latest`` hash-partitions the polls by match and keeps each path's latest
+   version there. Nothing is sorted before that one shuffle: few polls have
+   several versions, and whole responses would fill a scan task's memory.
+2. Windows and aggregations per match reuse the partitions and their order.
 3. ``long_stats`` explodes sides and statistics (narrow), and the windows
    over (fixture, side, statistic) reuse the match partitioning: no further
    shuffle.
@@ -58,8 +58,9 @@ def latest(
 
     Columns: fixture_id, minute, path, modified, errors, response, status,
     and on request ``parameters`` and ``versions`` (distinct modified
-    times); only the columns asked for travel through the shuffle. Rows
-    equal in path and modified are copies, so ties are harmless.
+    times); only the columns used travel through the shuffle. Rows
+    equal in path and modified are copies, so ties are harmless. The result
+    is partitioned by match.
     """
     rows = keyed(polls)
     if first is not None:
@@ -67,20 +68,18 @@ def latest(
     if last is not None:
         rows = rows.filter(F.col("minute") <= last)
     carried = ["modified", *(["parameters"] if with_parameters else []), "errors", "response"]
-    aggs = [F.max_by(F.struct(*carried), F.col("modified")).alias("p")]
-    if with_versions:
-        aggs.append(F.size(F.collect_set("modified")).cast("bigint").alias("versions"))
-    out = rows.groupBy("fixture_id", "minute", "path").agg(*aggs)
-    cols = ["fixture_id", "minute", "path", *[f"p.{c}" for c in carried]]
-    if with_versions:
-        cols.append("versions")
-    out = out.select(*cols)
-    return out.withColumn("status", status(F.col("response"), F.col("errors")))
+    rows = rows.select("fixture_id", "minute", "path", *carried, status(F.col("response"), F.col("errors")).alias("status"))
+    return newest(rows, with_versions)
 
 
-def by_fixture(polls: DataFrame) -> DataFrame:
-    """Hash-partition polls by match so per-match windows need no more shuffles."""
-    return polls.repartition("fixture_id")
+def newest(polls: DataFrame, with_versions: bool = False) -> DataFrame:
+    """Latest version of each path of keyed polls, all columns kept, partitioned by match."""
+    rows = polls.repartition("fixture_id")
+    versions = Window.partitionBy("fixture_id", "minute", "path")
+    if with_versions:
+        rows = rows.withColumn("versions", F.size(F.collect_set("modified").over(versions)).cast("bigint"))
+    age = F.row_number().over(versions.orderBy(F.desc("modified")))
+    return rows.withColumn("_age", age).filter("_age = 1").drop("_age")
 
 
 def populated(polls: DataFrame) -> DataFrame:

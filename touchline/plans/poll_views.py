@@ -78,7 +78,7 @@ def collect_series(polls: DataFrame) -> DataFrame:
 
 def long_stats(polls: DataFrame) -> DataFrame:
     """Filled long statistics of the populated polls, partitioned by match."""
-    return P.long_stats(P.populated(P.by_fixture(P.latest(polls))))
+    return P.long_stats(P.populated(P.latest(polls)))
 
 
 def prepare_deltas(polls: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def prepare_deltas(polls: DataFrame) -> DataFrame:
 
 def prepare_deltas_restart(polls: DataFrame) -> DataFrame:
     """As ``prepare_deltas``, restarting after an empty or failed poll."""
-    kept = P.after_gap(P.by_fixture(P.latest(polls)))
+    kept = P.after_gap(P.latest(polls))
     stats = P.long_stats(P.populated(kept), "after_gap")
     return P.with_deltas(stats, restart=F.col("after_gap")).select(*LONG_COLUMNS)
 
@@ -130,7 +130,7 @@ def approx_stat_quantiles(polls: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def counter_corrections(polls: DataFrame) -> DataFrame:
     """Counters that fall from one populated poll to the next, a missing one to 0."""
-    polls = P.populated(P.by_fixture(P.latest(polls)))
+    polls = P.populated(P.latest(polls))
     now = F.array(*[S.stat_map(S.side_entries(F.col("response"), side)) for side in (0, 1)])
     stats = polls.select("fixture_id", "minute", now.alias("now"))
     before = F.lag("now").over(Window.partitionBy("fixture_id").orderBy("minute"))
@@ -254,7 +254,7 @@ def minute_records(polls: DataFrame) -> DataFrame:
     value, delta) in polled order. Every kept poll has a record: polls without
     sides have none here, and sides without statistics have no entries.
     """
-    kept = P.by_fixture(P.latest(polls))
+    kept = P.latest(polls)
     sides = kept.select("fixture_id", "minute", "status", F.posexplode_outer("response").alias("side", "s"))
     sides = sides.filter(F.col("side").isNull() | (F.col("side") < 2))
     entries = sides.select(
@@ -266,13 +266,15 @@ def minute_records(polls: DataFrame) -> DataFrame:
         F.col("s.statistics").alias("all"),
         F.posexplode_outer("s.statistics").alias("pos", "e"),
     )
+    # A side's first entry alone carries the team through the sorts.
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     listed = S.is_last_of_type(F.col("all"), F.col("pos"), F.col("e.type"))
     stats = entries.select(
         "fixture_id",
         "minute",
         "status",
         "side",
-        "team",
+        F.when(first, F.col("team")).alias("team"),
         F.when(listed, F.col("pos")).alias("pos"),
         F.when(listed, F.col("e.type")).alias("stat"),
         F.col("e.value").alias("raw_value"),
@@ -280,7 +282,7 @@ def minute_records(polls: DataFrame) -> DataFrame:
     )
     entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "stat", "raw_value", "value", "delta"))
     by_side = P.with_deltas(stats).groupBy("fixture_id", "minute", "status", "side").agg(
-        F.first("team").alias("team"), F.sort_array(F.collect_list(entry)).alias("entries")
+        F.first("team", ignorenulls=True).alias("team"), F.sort_array(F.collect_list(entry)).alias("entries")
     )
     side = F.when(F.col("side").isNotNull(), F.struct("side", "team", "entries"))
     return by_side.groupBy("fixture_id", "minute", "status").agg(F.sort_array(F.collect_list(side)).alias("sides"))
@@ -372,7 +374,7 @@ def run_match_series(spark: SparkSession, root: str, out: str | None = None) ->
     """Write one JSON series per match (records in minute order) and read it back."""
     out = out or run_dir(spark, "match_series")
     series = match_series(tables.polls(spark, root))
-    ordered = series.repartition("fixture_id").sortWithinPartitions("fixture_id", "minute")
+    ordered = series.sortWithinPartitions("fixture_id", "minute")
     files.write_json(ordered, out, partition_by="fixture_id")
     return files.read_series(spark, out)
 
@@ -395,7 +397,7 @@ def run_prepare_deltas(spark: SparkSession, root: str, out: str | None = None) -
     stats = records.select("fixture_id", "minute", F.inline("sides")).select("fixture_id", "minute", "side", F.inline("entries"))
     stats.select(*LONG_COLUMNS).write.mode("errorifexists").parquet(f"{out}/stats")
     for name, value in (("filled", filled_value), ("deltas", lambda e: e["delta"])):
-        as_series(records, value).write.mode("errorifexists").json(f"{out}/{name}")
+        files.write_json(as_series(records, value), f"{out}/{name}")
     return spark.read.parquet(f"{out}/stats")
 
 

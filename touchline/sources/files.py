@@ -112,8 +112,8 @@ def read_series(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
-    """Write JSON Lines into a new folder."""
-    writer = df.write.mode(mode)
+    """Write JSON Lines into a new folder, as gzip files: each record repeats all names."""
+    writer = df.write.mode(mode).option("compression", "gzip")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
