@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import keys
+from touchline.operators import polls as P
 from touchline.plans import poll_views
 from touchline.session import run_dir
 from touchline.sources import streams
@@ -49,26 +50,22 @@ def _current(log: DataFrame) -> DataFrame:
 
 def _merge_batch(spark: SparkSession, store: str, table: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("fixture_id", keys.fixture_from_path(F.col("path"))).persist()
+        # Only the match ids are kept in memory; the polls themselves are read from the source again.
+        touched = batch.select(keys.fixture_from_path(F.col("path")).alias("fixture_id")).distinct().persist()
         try:
-            buckets = [r[0] for r in new.select(_bucket(F.col("fixture_id"))).distinct().collect()]
+            buckets = [r[0] for r in touched.select(_bucket(F.col("fixture_id"))).distinct().collect()]
             if not buckets:
                 return
-            touched = new.select("fixture_id").distinct()
             old = sinks.read_log(spark, store, f"{_POLL_DDL}, fixture_id BIGINT, bucket INT")
             old = _current(old.filter(F.col("bucket").isin(buckets))).join(touched, "fixture_id", "left_semi")
-            polls = old.select(*schemas.POLL.fieldNames()).unionByName(new.select(*schemas.POLL.fieldNames()))
-            latest = polls.groupBy("path").agg(
-                F.max_by(F.struct(*[c for c in schemas.POLL.fieldNames() if c != "path"]), "modified").alias("p")
-            ).select("path", "p.*")
-            latest = latest.withColumn("fixture_id", keys.fixture_from_path(F.col("path")))
-            latest = latest.withColumn("bucket", _bucket(F.col("fixture_id")))
+            polls = old.select(*schemas.POLL.fieldNames()).unionByName(batch.select(*schemas.POLL.fieldNames()))
+            latest = P.newest(P.keyed(polls)).drop("minute").withColumn("bucket", _bucket(F.col("fixture_id")))
             latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch={batch_id}")
             merged = spark.read.parquet(f"{store}/batch={batch_id}").select(*schemas.POLL.fieldNames())
             deltas = poll_views.prepare_deltas(merged).withColumn("bucket", _bucket(F.col("fixture_id")))
             deltas.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch={batch_id}")
         finally:
-            new.unpersist()
+            touched.unpersist()
 
     return merge
 
