@@ -49,3 +49,15 @@ def test_series_are_stored_compressed(spark, tmp_path):
     files.write_json(poll_views.match_series(_polls(spark)), f"{tmp_path}/series")
     assert glob.glob(f"{tmp_path}/series/*.json.gz")
     assert files.read_series(spark, f"{tmp_path}/series").count() == 3
+
+
+def test_small_poll_files_share_tasks(spark, tmp_path):
+    # Empty polls, made up for this test.
+    for minute in range(1, 301):
+        folder = tmp_path / "polls" / f"fixture_{minute % 3}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"match_minute_{minute}.json").write_text('{"get": "fixtures/statistics", "errors": [], "response": []}')
+    usual = spark.conf.get("spark.sql.files.openCostInBytes")
+    assert poll_views.import_polls(spark, f"{tmp_path}/polls", f"{tmp_path}/out").count() == 300
+    assert len(glob.glob(f"{tmp_path}/out/stat_polls.parquet/part-*")) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == usual
