@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from touchline import schemas
 from touchline.plans import models
 from touchline.sources import tables
 
@@ -108,3 +111,12 @@ def test_strength_fit_ends_when_it_stands_still(spark, small_root):
     attack, _, home = _direct_fit(results.collect(), 300)
     assert all(math.isclose(got[t].attack, a, rel_tol=0.002) for t, a in attack.items())
     assert math.isclose(next(iter(got.values())).home_advantage, home, rel_tol=0.002)
+
+
+def test_outcome_data_are_computed_once(spark, monkeypatch):
+    columns = [(F.col("id") % 7).alias(c) for c in schemas.WIDE_COLUMNS]
+    matches = spark.range(60).select(F.col("id").alias("fixture_id"), *columns, (F.col("id") % 3).cast("double").alias("label"))
+    monkeypatch.setattr(models, "outcome_data", lambda pages, polls: matches)
+    held_out = models.outcome_from_stats(None, None)
+    assert "Range" not in held_out._jdf.queryExecution().executedPlan().toString()
+    assert 0 < held_out.count() < 60

@@ -138,7 +138,8 @@ def outcome_from_stats(pages: DataFrame, polls: DataFrame, test_fraction: int =
     model is fitted on the rest. One row per held-out match: actual and
     predicted outcome and the three class probabilities.
     """
-    data = outcome_data(pages, polls)
+    # One small row per match, read by every pass of the fit.
+    data = outcome_data(pages, polls).checkpoint()
     held_out = F.pmod(F.xxhash64("fixture_id"), F.lit(test_fraction)) == 0
     train, test = data.filter(~held_out), data.filter(held_out)
     pipeline = Pipeline(
