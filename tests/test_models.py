@@ -120,3 +120,24 @@ def test_outcome_data_are_computed_once(spark, monkeypatch):
     held_out = models.outcome_from_stats(None, None)
     assert "Range" not in held_out._jdf.queryExecution().executedPlan().toString()
     assert 0 < held_out.count() < 60
+
+
+def test_forecast_is_fitted_on_stored_rows(spark, monkeypatch):
+    fitted = []
+
+    class Constant:
+        def transform(self, rows):
+            return rows.withColumn("prediction", F.lit(1.0))
+
+    def fit(training):
+        fitted.append(training)
+        return Constant()
+
+    rows = spark.range(4).select(F.col("id").alias("fixture_id"), *[F.lit(1.0).alias(c) for c in ("label", *models._features())])
+    live = spark.range(2).selectExpr("id AS fixture_id", "0 AS side", "id AS team_id", "5 AS minute")
+    monkeypatch.setattr(models, "goals_training", lambda results, pages, polls: rows)
+    monkeypatch.setattr(models, "live_features", lambda results, pages, state: live)
+    monkeypatch.setattr(models, "fit_goals_model", fit)
+    assert models.goals_forecast(live, None, None, None).count() == 2
+    assert "Range" not in fitted[0]._jdf.queryExecution().executedPlan().toString()
+    assert fitted[0].count() == 4

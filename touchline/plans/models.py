@@ -36,6 +36,7 @@ from touchline import schemas
 from touchline.operators import catalog as C
 from touchline.operators import polls as P
 from touchline.operators import results as R
+from touchline.session import run_dir
 from touchline.sources import tables
 
 # The fit ends when no team's attack factor moves by more than this share.
@@ -286,7 +287,11 @@ def fit_goals_model(training: DataFrame):
 
 def goals_forecast(results: DataFrame, pages: DataFrame, polls: DataFrame, state: DataFrame) -> DataFrame:
     """Expected final goals per side of every live match, given its state so far."""
-    model = fit_goals_model(goals_training(results, pages, polls))
+    # Stored once, as every pass of the fit reads it.
+    spark, stored = results.sparkSession, run_dir(results.sparkSession, "goals_training")
+    training = goals_training(results, pages, polls).select("fixture_id", "label", *_features())
+    training.write.mode("errorifexists").parquet(stored)
+    model = fit_goals_model(spark.read.schema(training.schema).parquet(stored))
     live = model.transform(live_features(results, pages, state))
     return live.select(
         "fixture_id",
