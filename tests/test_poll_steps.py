@@ -61,3 +61,11 @@ def test_small_poll_files_share_tasks(spark, tmp_path):
     assert poll_views.import_polls(spark, f"{tmp_path}/polls", f"{tmp_path}/out").count() == 300
     assert len(glob.glob(f"{tmp_path}/out/stat_polls.parquet/part-*")) <= spark.sparkContext.defaultParallelism + 1
     assert spark.conf.get("spark.sql.files.openCostInBytes") == usual
+
+
+def test_results_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(files.CSV_OPTIONS, "maxRecordsPerFile", "2")
+    row = (dt.date(2021, 6, 1), "Arden", "Brill", 1, 0, "Cup", "Lu\nnd", "Varno", True)
+    files.write_results_csv(spark.createDataFrame([row] * 5, schemas.RESULTS).coalesce(1), f"{tmp_path}/csv")
+    assert len(glob.glob(f"{tmp_path}/csv/*.csv")) == 3
+    assert files.read_results_csv(spark, f"{tmp_path}/csv").filter("city = 'Lu\\nnd'").count() == 5

@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    # Line breaks may stand in fields, so a file is read by one task: many files, none of them large.
+    "maxRecordsPerFile": "1000000",
 }
 
 
