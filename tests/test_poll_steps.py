@@ -69,3 +69,11 @@ def test_results_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypat
     files.write_results_csv(spark.createDataFrame([row] * 5, schemas.RESULTS).coalesce(1), f"{tmp_path}/csv")
     assert len(glob.glob(f"{tmp_path}/csv/*.csv")) == 3
     assert files.read_results_csv(spark, f"{tmp_path}/csv").filter("city = 'Lu\\nnd'").count() == 5
+
+
+def test_distinct_results_are_counted_after_the_shuffle_only(spark):
+    row = (dt.date(2021, 6, 1), "Arden", "Brill", 1, 0, "Cup", "Lund", "Varno", True)
+    counted = results_views.dedup_master(spark.createDataFrame([row, row], schemas.RESULTS))
+    plan = _plan(counted)
+    assert "Aggregate" not in plan.split("Exchange ")[1]
+    assert counted.select(F.sum("copies")).first()[0] == 2

@@ -83,8 +83,12 @@ def old_vs_recent(results: DataFrame, tournament: str = R.MASTER_TOURNAMENT, cut
 
 
 def dedup_master(results: DataFrame) -> DataFrame:
-    """Distinct rows over all nine columns (nulls equal) with their copy counts."""
-    return results.groupBy(*schemas.RESULT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct rows over all nine columns (nulls equal) with their copy counts.
+
+    Most rows are distinct, so rows are dealt out before they are counted: counting
+    within the scan's tasks first would hold nearly all of a task's rows in memory.
+    """
+    return results.repartition(*schemas.RESULT_COLUMNS).groupBy(*schemas.RESULT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # Validity rules of a results row, in report order.
