@@ -49,3 +49,14 @@ def test_empty_table(spark, tmp_path):
 
 def test_whole_table(spark, odd_root, tmp_path):
     check(spark, read_table(spark, odd_root, "documents"), str(tmp_path / "t"), *CASES[0])
+
+
+def test_words_that_come_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "WORDS_CACHED", 8)
+    encoder = token_files.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, True)
+    encoded, together = [], encoder._together
+    monkeypatch.setattr(encoder, "_together", lambda words: encoded.extend(words) or together(words))
+    texts = ["alpha beta", "gamma delta epsilon zeta eta theta iota", "Alpha beta, alpha"]
+    found = [encoder.encode([text])[0] for text in texts]
+    assert found == encoder._alone(texts)
+    assert sorted(encoded) == sorted(set(" ".join(texts[:2]).split()))

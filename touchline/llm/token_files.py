@@ -18,25 +18,28 @@ and read by Spark's own file sources, so they can lie in any store.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.storage import stored
 
 FILE_TEXT_BYTES = 24 << 20
-WORDS_CACHED = 400_000
+WORDS_CACHED = 500_000
 WORDS_A_CALL = 10_000
+RUN_CHARACTERS = 2 << 20
 NULL_ID = -(1 << 63)
 FOOTER = 24
 
-# Letters that stay single letters in lower case, then any ASCII signs.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# Letters that stay single letters in lower case, and all ASCII signs.
+LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+SIGNS = string.punctuation
 
 _ENCODERS: dict[tuple, "TextEncoder"] = {}
 
@@ -47,7 +50,8 @@ class TextEncoder:
     With ``words_apart``, for tokenizers that drop white space and part letters from
     signs, each word between spaces and line ends is encoded once and then taken
     from a cache; other white space stays inside the words and is left to the
-    tokenizer.
+    tokenizer. The cache has two halves: when ``words`` is full it becomes
+    ``older``, and words that come again move back, so rare words alone are lost.
     """
 
     def __init__(self, tokenizer_file: str, width: int, words_apart: bool) -> None:
@@ -58,6 +62,9 @@ class TextEncoder:
         self.type = np.dtype(f"<u{width}")
         self.words_apart = words_apart
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str(LETTERS) == normalizer.normalize_str(LETTERS.lower())
         # Whether a token ends a word, where the vocabulary tells.
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -78,30 +85,51 @@ class TextEncoder:
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *cuts], cuts)]
 
-    def _learn(self, words: set[str]) -> None:
-        # Letters and the signs after them are encoded apart: both come again in other words.
-        parts = {w: m.groups() for w in words if (m := PLAIN_WORD.fullmatch(w))}
-        letters = {a for a, _ in parts.values()}.difference(self.words)
-        signs = {b for _, b in parts.values()}
-        for new, encode in ((letters, self._together), (words.difference(parts) | signs, self._alone)):
-            new = sorted(new)
-            for at in range(0, len(new), WORDS_A_CALL):
-                call = new[at : at + WORDS_A_CALL]
+    def _learn(self, words: list[str]) -> None:
+        """Encode those words that neither half of the cache has; those of the older half move back."""
+        new = [w for w in words if w not in self.words]
+        known = [w for w in new if w in self.older]
+        self.words.update(zip(known, map(self.older.__getitem__, known)))
+        new = [w for w in new if w not in self.older]
+        letters = [w for w in new if w and not w.strip(LETTERS)]
+        others = [w for w in new if not w or w.strip(LETTERS)]
+        for wanted, encode in ((letters, self._together), (others, self._alone)):
+            for at in range(0, len(wanted), WORDS_A_CALL):
+                call = wanted[at : at + WORDS_A_CALL]
                 self.words.update(zip(call, encode(call)))
-        self.words.update([(w, self.words[a] + self.words[b]) for w, (a, b) in parts.items() if b])
+
+    def _parts(self, words: pa.Array) -> pa.Array:
+        """The letters of each word, then the signs after them for each: both come again in other words.
+
+        A word of another form is left whole and has no signs.
+        """
+        letters = pc.utf8_rtrim(words, SIGNS)
+        plain = pc.and_(pc.not_equal(letters, ""), pc.equal(pc.utf8_trim(letters, LETTERS), ""))
+        letters = pc.utf8_lower(letters) if self.folds_case else letters
+        signs = pc.if_else(plain, pc.utf8_ltrim(words, LETTERS), "")
+        return pa.concat_arrays([pc.if_else(plain, letters, words), signs.cast(words.type)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.words_apart:
             return self._alone(texts)
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        wanted = {w for words in split for w in words}
-        new = wanted.difference(self.words)
-        if new:
-            if len(self.words) + len(new) > WORDS_CACHED:  # these texts' words are the likeliest to come again
-                self.words = {w: self.words[w] for w in wanted.difference(new)}
-            self._learn(new)
-        ids = self.words.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        parts = self._parts(words.dictionary).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.words) > WORDS_CACHED // 2:
+            self.older, self.words = self.words, {}
+        self._learn(distinct)
+        encoded = list(map(self.words.__getitem__, distinct))
+        # Lay the parts' ids end to end in the order of the texts.
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.type.itemsize
+        starts = np.cumsum(lengths) - lengths
+        order = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        bounds = np.concatenate(([0], np.cumsum(lengths[order])))
+        taken = np.repeat(starts[order] - bounds[:-1], lengths[order])
+        taken += np.arange(bounds[-1])
+        ids = np.frombuffer(b"".join(encoded), self.type)[taken].tobytes()
+        cuts = (bounds[2 * split.offsets.to_numpy()] * self.type.itemsize).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def _encoder(*options) -> TextEncoder:
@@ -110,7 +138,7 @@ def _encoder(*options) -> TextEncoder:
     return _ENCODERS[options]
 
 
-def _text_runs(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[tuple[list, list]]:
+def _text_runs(batches: Iterator[pa.RecordBatch], limit: int = RUN_CHARACTERS) -> Iterator[tuple[list, list]]:
     """Document ids and texts in runs of about ``limit`` characters."""
     ids, texts, held = [], [], 0
     for batch in batches:
