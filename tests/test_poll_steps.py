@@ -77,3 +77,17 @@ def test_distinct_results_are_counted_after_the_shuffle_only(spark):
     plan = _plan(counted)
     assert "Aggregate" not in plan.split("Exchange ")[1]
     assert counted.select(F.sum("copies")).first()[0] == 2
+
+
+def test_published_polls_are_sorted_once(spark):
+    plan = _plan(poll_views.delta_messages(_polls(spark)))
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1 and "Generate" not in plan
+
+
+def test_deltas_of_messages_bridge_polls_without_the_statistic(spark):
+    # Statistics made up for this test.
+    lists = [{"Fouls": "2", "Offsides": "1"}, {"Fouls": "3"}, {"Offsides": "2"}, None, {"Offsides": "5", "Fouls": "7"}]
+    polls = polls_frame(spark, [poll(1, n + 1, values and [side(TEAM_A, values)]) for n, values in enumerate(lists)])
+    rows = poll_views.minute_records(polls).orderBy("minute").collect()
+    deltas = [{e.stat: e.delta for s in r.sides for e in s.entries} for r in rows]
+    assert deltas == [{"Fouls": 2, "Offsides": 1}, {"Fouls": 1}, {"Offsides": 1}, {}, {"Offsides": 3, "Fouls": 4}]

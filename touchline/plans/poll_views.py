@@ -257,37 +257,48 @@ def minute_records(polls: DataFrame) -> DataFrame:
     sides have none here, and sides without statistics have no entries.
     """
     kept = P.latest(polls)
-    sides = kept.select("fixture_id", "minute", "status", F.posexplode_outer("response").alias("side", "s"))
-    sides = sides.filter(F.col("side").isNull() | (F.col("side") < 2))
-    entries = sides.select(
-        "fixture_id",
-        "minute",
-        "status",
-        "side",
-        F.col("s.team").alias("team"),
-        F.col("s.statistics").alias("all"),
-        F.posexplode_outer("s.statistics").alias("pos", "e"),
-    )
-    # A side's first entry alone carries the team through the sorts.
-    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    listed = S.is_last_of_type(F.col("all"), F.col("pos"), F.col("e.type"))
-    stats = entries.select(
-        "fixture_id",
-        "minute",
-        "status",
-        "side",
-        F.when(first, F.col("team")).alias("team"),
-        F.when(listed, F.col("pos")).alias("pos"),
-        F.when(listed, F.col("e.type")).alias("stat"),
-        F.col("e.value").alias("raw_value"),
-        S.stat_number(F.col("e.value")).alias("value"),
-    )
-    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "stat", "raw_value", "value", "delta"))
-    by_side = P.with_deltas(stats).groupBy("fixture_id", "minute", "status", "side").agg(
-        F.first("team", ignorenulls=True).alias("team"), F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-    side = F.when(F.col("side").isNotNull(), F.struct("side", "team", "entries"))
-    return by_side.groupBy("fixture_id", "minute", "status").agg(F.sort_array(F.collect_list(side)).alias("sides"))
+    in_order = Window.partitionBy("fixture_id").orderBy("minute")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A match's rows stay one per poll: each finds earlier values in the side's last list before it.
+    kept = kept.withColumns({f"listed{side}": _listed(S.side_entries(F.col("response"), side)) for side in (0, 1)})
+    for side in (0, 1):
+        listed = F.col(f"listed{side}")
+        kept = kept.withColumn(f"now{side}", F.when(F.size(listed) > 0, F.map_from_arrays(listed["stat"], listed["value"])))
+    kept = kept.withColumns({f"last{side}": F.last(f"now{side}", ignorenulls=True).over(before) for side in (0, 1)})
+    # Statistics that a list leaves out are rare, and keep their last value here.
+    kept = kept.withColumns({f"left{side}": F.collect_list(_left_out(side)).over(so_far) for side in (0, 1)})
+    sides = F.array(*[F.when(F.size("response") > side, _side_record(side)) for side in (0, 1)])
+    return kept.select("fixture_id", "minute", "status", F.filter(sides, lambda s: s.isNotNull()).alias("sides"))
+
+
+def _left_out(side: int) -> Column:
+    """Name and value of what the side's last list had and this one lacks; null when nothing."""
+    now = F.col(f"now{side}")
+    gone = F.map_entries(F.map_filter(f"last{side}", lambda name, _: ~F.map_contains_key(now, name)))
+    return F.when(F.size(gone) > 0, gone)
+
+
+def _listed(entries: Column) -> Column:
+    """The last entry of each name, in polled order: pos, stat, raw_value and value."""
+
+    def entry(e: Column, pos: Column) -> Column:
+        fields = F.struct(pos.alias("pos"), e["type"].alias("stat"), e["value"].alias("raw_value"), S.stat_number(e["value"]).alias("value"))
+        return F.when(S.is_last_of_type(entries, pos, e["type"]), fields)
+
+    return F.filter(F.transform(entries, entry), lambda e: e.isNotNull())
+
+
+def _side_record(side: int) -> Column:
+    """A side's number, team and listed statistics, each with its change since it was last listed."""
+
+    def with_delta(e: Column) -> Column:
+        left = F.filter(F.flatten(f"left{side}"), lambda gone: gone["key"] == e["stat"])
+        previous = F.coalesce(F.element_at(f"last{side}", e["stat"]), F.try_element_at(left, F.lit(-1))["value"], F.lit(0))
+        return F.struct(*[e[c].alias(c) for c in ("pos", "stat", "raw_value", "value")], (e["value"] - previous).cast("bigint").alias("delta"))
+
+    entries = F.transform(f"listed{side}", with_delta)
+    return F.struct(F.lit(side).alias("side"), F.get("response", F.lit(side))["team"].alias("team"), entries.alias("entries"))
 
 
 def as_series(records: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
@@ -322,9 +333,10 @@ def delta_messages(polls: DataFrame, timestamp: F.Column | None = None) -> DataF
     """Delta records as stream messages, one topic per match, offsets by minute.
 
     Columns are those of a message-broker source: topic, partition, offset,
-    key, value, timestamp, plus minute. ``timestamp`` defaults to now.
+    key, value, timestamp, plus minute. ``timestamp`` defaults to now. A match's
+    messages stand together in one partition, in minute order.
     """
-    records = delta_records(polls)
+    records = delta_records(polls).sortWithinPartitions("fixture_id", "minute")
     topic = keys.topic_for_fixture(F.col("fixture_id"))
     w = Window.partitionBy("fixture_id").orderBy("minute")
     return records.select(
@@ -339,14 +351,8 @@ def delta_messages(polls: DataFrame, timestamp: F.Column | None = None) -> DataF
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """Write messages as Parquet files with the stream's columns, minute order per topic."""
-    (
-        messages.repartition("topic")
-        .sortWithinPartitions("topic", "offset")
-        .select([f.name for f in schemas.MESSAGE.fields])
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    """Write the messages of ``delta_messages``, in their order, as Parquet files with the stream's columns."""
+    messages.select([f.name for f in schemas.MESSAGE.fields]).write.mode("errorifexists").parquet(path)
 
 
 def send_messages(messages: DataFrame, servers: str) -> None:
