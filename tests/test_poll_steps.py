@@ -91,3 +91,9 @@ def test_deltas_of_messages_bridge_polls_without_the_statistic(spark):
     rows = poll_views.minute_records(polls).orderBy("minute").collect()
     deltas = [{e.stat: e.delta for s in r.sides for e in s.entries} for r in rows]
     assert deltas == [{"Fouls": 2, "Offsides": 1}, {"Fouls": 1}, {"Offsides": 1}, {}, {"Offsides": 3, "Fouls": 4}]
+
+
+def test_only_the_needed_values_of_polls_are_shuffled(spark):
+    for view in (poll_views.possession_swings, poll_views.rolling_shots):
+        after = _plan(view(_polls(spark))).split("Exchange ")[0]
+        assert "response" not in after

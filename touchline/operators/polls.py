@@ -47,6 +47,23 @@ def status(response: Column, errors: Column) -> Column:
     )
 
 
+def versions(
+    polls: DataFrame, first: int | None = FIRST_MINUTE, last: int | None = LAST_MINUTE, with_parameters: bool = False
+) -> DataFrame:
+    """Every version of each path with its keys and status; minutes outside [first, last] dropped.
+
+    A job that needs few values of a response takes them here, so that ``newest``
+    moves and sorts those values and not whole responses.
+    """
+    rows = keyed(polls)
+    if first is not None:
+        rows = rows.filter(F.col("minute") >= first)
+    if last is not None:
+        rows = rows.filter(F.col("minute") <= last)
+    carried = ["modified", *(["parameters"] if with_parameters else []), "errors", "response"]
+    return rows.select("fixture_id", "minute", "path", *carried, status(F.col("response"), F.col("errors")).alias("status"))
+
+
 def latest(
     polls: DataFrame,
     first: int | None = FIRST_MINUTE,
@@ -62,23 +79,22 @@ def latest(
     equal in path and modified are copies, so ties are harmless. The result
     is partitioned by match.
     """
-    rows = keyed(polls)
-    if first is not None:
-        rows = rows.filter(F.col("minute") >= first)
-    if last is not None:
-        rows = rows.filter(F.col("minute") <= last)
-    carried = ["modified", *(["parameters"] if with_parameters else []), "errors", "response"]
-    rows = rows.select("fixture_id", "minute", "path", *carried, status(F.col("response"), F.col("errors")).alias("status"))
-    return newest(rows, with_versions)
+    return newest(versions(polls, first, last, with_parameters), with_versions)
+
+
+def latest_values(polls: DataFrame, **values: Column) -> DataFrame:
+    """fixture_id, minute and ``values``, expressions over the response, of each populated latest poll."""
+    rows = versions(polls).select("fixture_id", "minute", "path", "modified", "status", *[v.alias(k) for k, v in values.items()])
+    return populated(newest(rows)).select("fixture_id", "minute", *values)
 
 
 def newest(polls: DataFrame, with_versions: bool = False) -> DataFrame:
     """Latest version of each path of keyed polls, all columns kept, partitioned by match."""
     rows = polls.repartition("fixture_id")
-    versions = Window.partitionBy("fixture_id", "minute", "path")
+    of_path = Window.partitionBy("fixture_id", "minute", "path")
     if with_versions:
-        rows = rows.withColumn("versions", F.size(F.collect_set("modified").over(versions)).cast("bigint"))
-    age = F.row_number().over(versions.orderBy(F.desc("modified")))
+        rows = rows.withColumn("versions", F.size(F.collect_set("modified").over(of_path)).cast("bigint"))
+    age = F.row_number().over(of_path.orderBy(F.desc("modified")))
     return rows.withColumn("_age", age).filter("_age = 1").drop("_age")
 
 

@@ -132,9 +132,8 @@ def approx_stat_quantiles(polls: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def counter_corrections(polls: DataFrame) -> DataFrame:
     """Counters that fall from one populated poll to the next, a missing one to 0."""
-    polls = P.populated(P.latest(polls))
     now = F.array(*[S.stat_map(S.side_entries(F.col("response"), side)) for side in (0, 1)])
-    stats = polls.select("fixture_id", "minute", now.alias("now"))
+    stats = P.populated(P.latest(polls)).select("fixture_id", "minute", now.alias("now"))
     before = F.lag("now").over(Window.partitionBy("fixture_id").orderBy("minute"))
     sides = stats.withColumn("before", before).select("fixture_id", "minute", "now", F.posexplode("before").alias("side", "earlier"))
     counters = sides.select(
@@ -165,11 +164,9 @@ def possession_swings(polls: DataFrame, points: int = 10) -> DataFrame:
     more than ``points``, with both values. A null or missing value is unknown,
     not 0, and neither raises an alert nor hides a later one.
     """
-    # Only the number is shuffled by match, not the whole response.
     known = F.filter(S.side_entries(F.col("response"), 0), lambda e: e["type"] == "Ball Possession")
-    last = F.element_at(known["value"], -1)
-    poss = P.populated(P.latest(polls)).filter(F.size(known) > 0).select("fixture_id", "minute", last.alias("polled"))
-    poss = poss.select("fixture_id", "minute", F.substring_index("polled", "%", 1).try_cast("bigint").alias("home")).filter("home is not null")
+    last = F.try_element_at(known["value"], F.lit(-1))
+    poss = P.latest_values(polls, home=F.substring_index(last, "%", 1).try_cast("bigint")).filter("home is not null")
     w = Window.partitionBy("fixture_id").orderBy("minute")
     swings = poss.withColumn("previous", F.lag("home").over(w))
     return swings.filter(F.abs(F.col("home") - F.col("previous")) > points).select(
@@ -180,7 +177,7 @@ def possession_swings(polls: DataFrame, points: int = 10) -> DataFrame:
 def rolling_shots(polls: DataFrame, minutes: int = 10, stat: str = "Total Shots") -> DataFrame:
     """Shots per side in the ``minutes`` minutes up to each populated poll."""
     totals = F.array(*[S.last_value(S.side_entries(F.col("response"), side), stat) for side in (0, 1)])
-    stats = P.populated(P.latest(polls)).select("fixture_id", "minute", F.posexplode(totals).alias("side", "value"))
+    stats = P.latest_values(polls, totals=totals).select("fixture_id", "minute", F.posexplode("totals").alias("side", "value"))
     w = Window.partitionBy("fixture_id", "side").orderBy("minute").rangeBetween(
         Window.unboundedPreceding, -minutes
     )
