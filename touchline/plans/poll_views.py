@@ -145,14 +145,8 @@ def counter_corrections(polls: DataFrame) -> DataFrame:
 
 def possession_check(polls: DataFrame) -> DataFrame:
     """Populated polls whose home and away ball possession do not add to 100."""
-    poss = P.populated(P.latest(polls)).select(
-        "fixture_id",
-        "minute",
-        *[
-            S.last_value(S.side_entries(F.col("response"), side), "Ball Possession").alias(name)
-            for side, name in ((0, "home"), (1, "away"))
-        ],
-    )
+    sides = [S.last_value(S.side_entries(F.col("response"), side), "Ball Possession") for side in (0, 1)]
+    poss = P.latest_values(polls, home=sides[0], away=sides[1])
     return poss.filter(F.col("home") + F.col("away") != 100)
 
 
