@@ -94,6 +94,6 @@ def test_deltas_of_messages_bridge_polls_without_the_statistic(spark):
 
 
 def test_only_the_needed_values_of_polls_are_shuffled(spark):
-    for view in (poll_views.possession_check, poll_views.possession_swings, poll_views.rolling_shots):
+    for view in (poll_views.wide_stats, poll_views.possession_check, poll_views.possession_swings, poll_views.rolling_shots):
         after = _plan(view(_polls(spark))).split("Exchange ")[0]
         assert "response" not in after

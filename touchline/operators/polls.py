@@ -88,6 +88,13 @@ def latest_values(polls: DataFrame, **values: Column) -> DataFrame:
     return populated(newest(rows)).select("fixture_id", "minute", *values)
 
 
+def latest_wide(polls: DataFrame) -> DataFrame:
+    """fixture_id, minute and the 32 home/away statistic columns of each populated latest poll."""
+    keep = ["fixture_id", "minute", "path", "modified", "status"]
+    rows = S.with_wide_columns(versions(polls), "response", keep)
+    return populated(newest(rows)).drop("path", "modified", "status")
+
+
 def newest(polls: DataFrame, with_versions: bool = False) -> DataFrame:
     """Latest version of each path of keyed polls, all columns kept, partitioned by match."""
     rows = polls.repartition("fixture_id")

@@ -256,7 +256,7 @@ def _log_features(rows: DataFrame) -> DataFrame:
 def goals_training(results: DataFrame, pages: DataFrame, polls: DataFrame) -> DataFrame:
     """Polled matches at every populated minute, labelled with each side's final goals."""
     clubs = _club_sides(pages)
-    rows = _side_rows(P.wide(P.populated(P.latest(polls))))
+    rows = _side_rows(P.latest_wide(polls))
     rows = rows.withColumn("elapsed", F.least(F.col("minute") / MATCH_MINUTES, F.lit(1.0)))
     labelled = rows.join(clubs.filter("gf is not null").select("fixture_id", "side", F.col("gf").cast("double").alias("label")), ["fixture_id", "side"])
     return _log_features(_with_form(labelled, clubs, results))

@@ -97,7 +97,7 @@ def prepare_deltas_restart(polls: DataFrame) -> DataFrame:
 
 def wide_stats(polls: DataFrame) -> DataFrame:
     """One row per populated poll with the 32 home and away statistics."""
-    return P.wide(P.populated(P.latest(polls)))
+    return P.latest_wide(polls)
 
 
 def final_match_stats(polls: DataFrame) -> DataFrame:
