@@ -115,5 +115,5 @@ def run_replay_match_statistics(spark: SparkSession, root: str, out: str | None
     stream = streams.file_stream(spark, f"{out}/messages", schemas.MESSAGE)
     totals = live.run_appending(spark, live.live_match_totals(stream), f"{out}/live")
     cols = ["seq", "minute", *schemas.WIDE_COLUMNS]
-    last = totals.groupBy("fixture_id").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("r"))
-    return last.select("fixture_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    # One number each, which a hash aggregation can hold: a struct would have all rows sorted.
+    return totals.groupBy("fixture_id").agg(*[F.max_by(c, "seq").alias(c) for c in cols])
