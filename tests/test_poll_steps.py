@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import gzip
+import json
 
 from pyspark.sql import functions as F
 
@@ -51,6 +53,18 @@ def test_series_are_stored_compressed(spark, tmp_path):
     assert files.read_series(spark, f"{tmp_path}/series").count() == 3
 
 
+def test_each_match_has_one_compressed_series_in_minute_order(spark, tmp_path):
+    # Polls made up for this test.
+    minutes = {1: [10, 9, 2], 2: [3, 1]}
+    table = polls_frame(spark, [poll(match, n, None) for match, polled in minutes.items() for n in polled])
+    table.write.parquet(f"{tmp_path}/stat_polls.parquet")
+    assert poll_views.run_match_series(spark, str(tmp_path), f"{tmp_path}/series").count() == 5
+    for match, polled in minutes.items():
+        (name,) = glob.glob(f"{tmp_path}/series/fixture_id={match}/*")
+        with gzip.open(name, "rt") as lines:
+            assert [json.loads(line)["minute"] for line in lines] == sorted(polled)
+
+
 def test_small_poll_files_share_tasks(spark, tmp_path):
     # Empty polls, made up for this test.
     for minute in range(1, 301):
