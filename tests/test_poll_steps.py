@@ -111,3 +111,20 @@ def test_only_the_needed_values_of_polls_are_shuffled(spark):
     for view in (poll_views.wide_stats, poll_views.possession_check, poll_views.possession_swings, poll_views.rolling_shots):
         after = _plan(view(_polls(spark))).split("Exchange ")[0]
         assert "response" not in after
+
+
+def test_minute_records_keep_the_last_entry_of_each_name(spark):
+    # Statistics made up for this test: names that repeat, and one that is missing.
+    lists = [[("Fouls", "1"), ("Offsides", "2"), ("Fouls", "3")], [(None, "9"), ("Fouls", "4")], [(None, "8"), (None, "7")], [("Fouls", "6"), ("Offsides", None)]]
+    sides = [[{"team": TEAM_A, "statistics": [{"type": t, "value": v} for t, v in entries]}] for entries in lists]
+    rows = poll_views.minute_records(polls_frame(spark, [poll(1, n + 1, s) for n, s in enumerate(sides)])).orderBy("minute").collect()
+    assert [[(e.pos, e.stat, e.value, e.delta) for s in r.sides for e in s.entries] for r in rows] == [
+        [(1, "Offsides", 2, 2), (2, "Fouls", 3, 3)], [(1, "Fouls", 4, 1)], [], [(0, "Fouls", 6, 2), (1, "Offsides", 0, -2)]
+    ]
+
+
+def test_minute_records_compare_the_names_of_two_lists_at_once(spark):
+    plan = _plan(poll_views.minute_records(_polls(spark)))
+    assert "array_except" in plan and "array_contains" not in plan
+    # Only lists that repeat a name are searched for the last entry of each.
+    assert plan.count("array_distinct") == plan.count("array_position") == 2

replay_match_statistics: look up statistic names once per list, not once per entry

Symptom: Building the delta messages took about as much CPU as parsing them again.
Evidence: In a profile of this step, two thirds of the samples were in expressions that, for each statistic of a poll, rebuilt the poll's list of names and searched it.
Fix: Only a list that repeats a name is now searched for the last entry of each name, and what a list leaves out is found by comparing the two lists of names at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3147 -> 2504 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 85 -> 49 s, peak JVM execution memory of a task 679 -> 679 MB; at 6 GB of input CPU 16775 -> 11140 s, shuffle 8.07 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 232 -> 137 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 3106 -> 1769 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 85 -> 33 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -252,12 +252,14 @@ def minute_records(polls: DataFrame) -> DataFrame:
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A match's rows stay one per poll: each finds earlier values in the side's last list before it.
-    kept = kept.withColumns({f"listed{side}": _listed(S.side_entries(F.col("response"), side)) for side in (0, 1)})
+    kept = kept.withColumns({f"entries{side}": S.side_entries(F.col("response"), side) for side in (0, 1)})
+    kept = kept.withColumns({f"listed{side}": _listed(F.col(f"entries{side}")) for side in (0, 1)})
     for side in (0, 1):
         listed = F.col(f"listed{side}")
         kept = kept.withColumn(f"now{side}", F.when(F.size(listed) > 0, F.map_from_arrays(listed["stat"], listed["value"])))
     kept = kept.withColumns({f"last{side}": F.last(f"now{side}", ignorenulls=True).over(before) for side in (0, 1)})
     # Statistics that a list leaves out are rare, and keep their last value here.
+    kept = kept.withColumns({f"gone{side}": F.array_except(F.map_keys(f"last{side}"), F.map_keys(f"now{side}")) for side in (0, 1)})
     kept = kept.withColumns({f"left{side}": F.collect_list(_left_out(side)).over(so_far) for side in (0, 1)})
     sides = F.array(*[F.when(F.size("response") > side, _side_record(side)) for side in (0, 1)])
     return kept.select("fixture_id", "minute", "status", F.filter(sides, lambda s: s.isNotNull()).alias("sides"))
@@ -265,19 +267,22 @@ def minute_records(polls: DataFrame) -> DataFrame:
 
 def _left_out(side: int) -> Column:
     """Name and value of what the side's last list had and this one lacks; null when nothing."""
-    now = F.col(f"now{side}")
-    gone = F.map_entries(F.map_filter(f"last{side}", lambda name, _: ~F.map_contains_key(now, name)))
-    return F.when(F.size(gone) > 0, gone)
+    gone = F.col(f"gone{side}")
+    values = F.transform(gone, lambda name: F.struct(name.alias("key"), F.element_at(f"last{side}", name).alias("value")))
+    return F.when(F.size(gone) > 0, values)
 
 
 def _listed(entries: Column) -> Column:
     """The last entry of each name, in polled order: pos, stat, raw_value and value."""
 
-    def entry(e: Column, pos: Column) -> Column:
-        fields = F.struct(pos.alias("pos"), e["type"].alias("stat"), e["value"].alias("raw_value"), S.stat_number(e["value"]).alias("value"))
-        return F.when(S.is_last_of_type(entries, pos, e["type"]), fields)
+    def fields(e: Column, pos: Column) -> Column:
+        return F.struct(pos.alias("pos"), e["type"].alias("stat"), e["value"].alias("raw_value"), S.stat_number(e["value"]).alias("value"))
 
-    return F.filter(F.transform(entries, entry), lambda e: e.isNotNull())
+    every = F.transform(entries, fields)
+    named = F.filter(every, lambda e: e["stat"].isNotNull())
+    last = F.filter(every, lambda e: S.is_last_of_type(entries, e["pos"], e["stat"]))
+    # Few lists repeat a name, and only those need a search for the last entry of each.
+    return F.when(F.size(F.array_distinct(entries["type"])) == F.size(entries), named).otherwise(last)
 
 
 def _side_record(side: int) -> Column:
