@@ -6,14 +6,16 @@ import datetime as dt
 import glob
 import gzip
 import json
+import re
 
 from pyspark.sql import functions as F
 
-from tests.builders import TEAM_A, TEAM_B, poll, polls_frame, side
+from tests.builders import TEAM_A, TEAM_B, message, messages_frame, poll, polls_frame, side
 from touchline import schemas
 from touchline.operators import polls as P
 from touchline.plans import poll_views, results_views
 from touchline.sources import files
+from touchline.streaming import live
 
 
 def _plan(frame) -> str:
@@ -128,3 +130,19 @@ def test_minute_records_compare_the_names_of_two_lists_at_once(spark):
     assert "array_except" in plan and "array_contains" not in plan
     # Only lists that repeat a name are searched for the last entry of each.
     assert plan.count("array_distinct") == plan.count("array_position") == 2
+
+
+def test_wide_columns_hold_the_last_entry_of_each_name(spark):
+    # Statistics made up for this test: names that repeat, one that is missing and one that is unknown.
+    lists = [[("Fouls", "1"), ("Offsides", "2"), ("Fouls", "3%")], [(None, "9"), ("Fouls", "x")], [("Cheers", "5"), ("Offsides", None), ("Fouls", "4")], None]
+    sides = [[{"team": TEAM_A, "statistics": entries and [{"type": t, "value": v} for t, v in entries]}] for entries in lists]
+    rows = poll_views.wide_stats(polls_frame(spark, [poll(1, n + 1, s) for n, s in enumerate(sides)])).orderBy("minute").collect()
+    assert [(r.home_fouls, r.home_offsides, r.home_red_cards, r.away_fouls) for r in rows] == [(3, 2, 0, 0), (0, 0, 0, 0), (4, 0, 0, 0), (0, 0, 0, 0)]
+
+
+def test_the_code_generated_for_wide_columns_is_short_enough_to_be_compiled(spark):
+    wide = live.kept_wide(messages_frame(spark, [message(1, 0, 0, 1, [side(TEAM_A, {"Fouls": "1"})])]))
+    codegen = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", wide._jdf.queryExecution().explainString(codegen))
+    # The JVM interprets methods of more than 8000 bytes.
+    assert sizes and max(map(int, sizes)) < 8000

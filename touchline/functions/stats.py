@@ -42,16 +42,16 @@ def is_last_of_type(entries: Column, pos: Column, name: Column) -> Column:
 
 def stat_map(entries: Column) -> Column:
     """Map of statistic name to integer value for one side (last entry wins)."""
-    names = F.array_distinct(F.filter(entries["type"], lambda t: t.isNotNull()))
-    return F.map_from_arrays(
+    names = F.array_distinct(F.array_compact(entries["type"]))
+    last = F.transform(
         names,
-        F.transform(
-            names,
-            lambda n: stat_number(
-                F.element_at(F.reverse(entries["value"]), F.array_position(F.reverse(entries["type"]), n).cast("int"))
-            ),
+        lambda n: stat_number(
+            F.element_at(F.reverse(entries["value"]), F.array_position(F.reverse(entries["type"]), n).cast("int"))
         ),
     )
+    # Few lists repeat a name or lack one, and only those need a search for the last entry of each.
+    values = F.when(F.size(names) == F.size(entries), F.transform(entries["value"], stat_number)).otherwise(last)
+    return F.map_from_arrays(names, values)
 
 
 def side_entries(response: Column, side: int) -> Column:
@@ -65,23 +65,14 @@ def side_entries(response: Column, side: int) -> Column:
 def with_wide_columns(df: DataFrame, response: str, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the 32 ``home_<stat>``/``away_<stat>`` columns.
 
-    Each side's names and values are reversed once into their own columns;
-    a name's last entry is then the first position of the name in the
-    reversed names. A statistic a side does not list counts as 0.
+    Each side's statistics become a map once, and every column is a lookup in
+    it: a search of the lists for each column would make the code generated for
+    a row too long for the JVM to compile. A statistic a side does not list counts as 0.
     """
-    sides = []
-    for side in (0, 1):
-        entries = side_entries(F.col(response), side)
-        sides += [F.reverse(entries["type"]).alias(f"_t{side}"), F.reverse(entries["value"]).alias(f"_v{side}")]
-    reversed_sides = df.select(*keep, *sides)
-    cols = []
-    for side, prefix in enumerate(schemas.SIDE_PREFIXES):
-        for name in schemas.STAT_NAMES:
-            position = F.array_position(F.col(f"_t{side}"), F.lit(name)).cast("int")
-            value = F.element_at(F.col(f"_v{side}"), F.greatest(position, F.lit(1)))
-            cols.append(
-                F.when(position > 0, stat_number(value))
-                .otherwise(F.lit(0).cast("bigint"))
-                .alias(f"{prefix}_{schemas.stat_slug(name)}")
-            )
-    return reversed_sides.select(*keep, *cols)
+    sides = [stat_map(side_entries(F.col(response), side)).alias(f"_s{side}") for side in (0, 1)]
+    cols = [
+        F.coalesce(F.element_at(f"_s{side}", F.lit(name)), F.lit(0).cast("bigint")).alias(f"{prefix}_{schemas.stat_slug(name)}")
+        for side, prefix in enumerate(schemas.SIDE_PREFIXES)
+        for name in schemas.STAT_NAMES
+    ]
+    return df.select(*keep, *sides).select(*keep, *cols)
