@@ -67,6 +67,20 @@ def test_each_match_has_one_compressed_series_in_minute_order(spark, tmp_path):
             assert [json.loads(line)["minute"] for line in lines] == sorted(polled)
 
 
+def test_folders_of_series_are_listed_by_few_tasks(spark, tmp_path):
+    # Empty polls, made up for this test.
+    polls_frame(spark, [poll(match, 1, None) for match in range(1, 61)]).write.parquet(f"{tmp_path}/stat_polls.parquet")
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual, context = spark.conf.get(listing), spark.sparkContext
+    context.setJobGroup("series", "series of 60 matches")
+    series = poll_views.run_match_series(spark, str(tmp_path), f"{tmp_path}/series")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("series") for s in status.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 8
+    assert spark.conf.get(listing) == usual and series.count() == 60
+
+
 def test_small_poll_files_share_tasks(spark, tmp_path):
     # Empty polls, made up for this test.
     for minute in range(1, 301):

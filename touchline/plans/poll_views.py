@@ -380,7 +380,14 @@ def run_match_series(spark: SparkSession, root: str, out: str | None = None) ->
     series = match_series(tables.polls(spark, root))
     ordered = series.sortWithinPartitions("fixture_id", "minute")
     files.write_json(ordered, out, partition_by="fixture_id")
-    return files.read_series(spark, out)
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual = spark.conf.get(listing)
+    # By default Spark starts a task for every match's folder to list its one file.
+    spark.conf.set(listing, spark.sparkContext.defaultParallelism)
+    try:
+        return files.read_series(spark, out)
+    finally:
+        spark.conf.set(listing, usual)
 
 
 def run_collect_series(spark: SparkSession, root: str) -> DataFrame:
